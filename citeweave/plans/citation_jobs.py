@@ -101,7 +101,9 @@ def citation_network_export(spark: SparkSession, data_dir: str,
                                    F.count(F.lit(1)).alias("row_count"))))
 
 
-CITATION_RANK = [F.desc_nulls_last("citation_count"), F.asc("id")]
+def citation_rank() -> list:
+    """Most cited first, nulls last, ties by id."""
+    return [F.desc_nulls_last("citation_count"), F.asc("id")]
 
 
 def citation_overview(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
@@ -113,7 +115,7 @@ def citation_overview(spark: SparkSession, data_dir: str, spec: CohortSpec = PRO
     """
     root = out_folder(spark, "citation_overview", out_dir)
     g = cohort_graph(spark, data_dir, spec, 2019, 2024)
-    ov = B.graph_overview(g, k, CITATION_RANK)
+    ov = B.graph_overview(g, k, citation_rank())
     with cached(ov) as ov:
         B.write_node_link(ov.nodes.drop("rank"), ov.links, f"{root}/overview", partitions=1)
         indeg = ov.links.groupBy(F.col("target").alias("id")).agg(
@@ -141,7 +143,7 @@ def split_isolated(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJEC
 
 def seed_ids(nodes: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most cited nodes (nulls last, ties by id): a bounded seed list."""
-    return nodes.orderBy(*CITATION_RANK).limit(n).select("id")
+    return nodes.orderBy(*citation_rank()).limit(n).select("id")
 
 
 def expand_neighbors(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
@@ -204,7 +206,7 @@ def citation_graph_bundle(spark: SparkSession, data_dir: str, spec: CohortSpec =
     g = cohort_graph(spark, data_dir, spec, 2019, 2024)
     buckets = spark.sparkContext.defaultParallelism
     with cached(g) as g:
-        ov = B.graph_overview(g, k, CITATION_RANK)
+        ov = B.graph_overview(g, k, citation_rank())
         B.write_documents(B.graph_document(ov, NODE_DOC_COLS, LINK_DOC_COLS), f"{root}/overview")
         linked = Graph(g.nodes.where(F.col("total_degree") > 0), g.links)
         costed = B.link_costs(linked, NODE_DOC_COLS, LINK_DOC_COLS).cache()

@@ -22,7 +22,9 @@ from citeweave.sources.tables import Tables
 
 AUTHOR_NODE_COLS = ["id", "name", "paper_count", "collaborator_count", "type"]
 AUTHOR_LINK_COLS = ["source", "target", "weight", "shared_paper_count", "shared_papers", "type"]
-AUTHOR_RANK = [F.desc("paper_count"), F.desc("collaborator_count"), F.asc("id")]
+def author_rank() -> list:
+    """Most papers first, then most collaborators, ties by id."""
+    return [F.desc("paper_count"), F.desc("collaborator_count"), F.asc("id")]
 # Corpora smaller than this many papers rows get small parts, so that a
 # bundle built from a sample still splits into several parts.
 SMALL_CORPUS_PAPERS = 400_000
@@ -119,7 +121,7 @@ def collaboration_network_export(spark: SparkSession, data_dir: str,
 def collaboration_overview(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
                            k: int = 1000, params: GraphParams = DEFAULT_PARAMS) -> DataFrame:
     """The ``k`` leading authors and, per author, links to other overview authors."""
-    ov = B.graph_overview(author_graph(authorships(spark, data_dir, spec), params), k, AUTHOR_RANK)
+    ov = B.graph_overview(author_graph(authorships(spark, data_dir, spec), params), k, author_rank())
     deg = K.link_ends(ov.links).groupBy("authorid").agg(F.count(F.lit(1)).alias("overview_degree"))
     return (ov.nodes.join(deg, ov.nodes["id"] == deg["authorid"], "left")
             .select("id", "rank", "paper_count",
@@ -164,7 +166,7 @@ def collaboration_bundle(spark: SparkSession, data_dir: str, root: str,
     rows = authorships(spark, data_dir, spec).cache()
     g = author_graph(rows, params)
     with cached(g) as g:
-        ov = B.graph_overview(g, k, AUTHOR_RANK)
+        ov = B.graph_overview(g, k, author_rank())
         B.write_documents(B.graph_document(Graph(ov.nodes.drop("rank"), ov.links),
                                            AUTHOR_NODE_COLS, AUTHOR_LINK_COLS), f"{root}/overview")
         placed = sharded_links(g, budget, spark.sparkContext.defaultParallelism).cache()

@@ -24,8 +24,13 @@ CSV_OPTIONS = {
     "escape": '"',
     "nullValue": "",
     "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
 }
+# Read marker for a quoted empty field, so that it stays an empty string while
+# an empty unquoted field reads as null.
+EMPTY_MARK = "\u0000empty\u0000"
 
 JSON_WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -50,14 +55,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """
     raw = (spark.read.option("header", "true").option("inferSchema", "false")
            .option("multiLine", "true").option("quote", '"').option("escape", '"')
-           .option("nullValue", "").option("emptyValue", "").option("mode", "FAILFAST")
-           .csv(path))
+           .option("nullValue", "").option("emptyValue", EMPTY_MARK)
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+           .option("mode", "FAILFAST").csv(path))
+
+    def text(name: str) -> Column:
+        c = F.col(f"`{name}`")
+        return F.when(c == EMPTY_MARK, F.lit("")).otherwise(c)
+
     if schema is None:
-        return raw
+        return raw.select(*[text(c).alias(c) for c in raw.columns])
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks declared column(s): {missing}")
-    return raw.select(*[_cast_text(F.col(f"`{f.name}`"), f.dataType.simpleString()).alias(f.name)
+    return raw.select(*[_cast_text(text(f.name), f.dataType.simpleString()).alias(f.name)
                         for f in schema.fields])
 
 
