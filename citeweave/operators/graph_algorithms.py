@@ -63,7 +63,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         small = (smaller.join(m, "u").select(F.col("v").alias("u"), "m")
                  .unionByName(m.select("u", "m")))
         e = _checkpoint(undirected_edges(small.select("u", F.col("m").alias("v")), "u", "v"))
-        changed = (e.exceptAll(before).limit(1).count() + before.exceptAll(e).limit(1).count())
+        changed = (e.withColumn("_new", F.lit(True))
+                   .join(before.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+                   .where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count())
         if changed == 0:
             break
     labels = _both_ways(e).groupBy("u").agg(F.min("v").alias("_m"))
@@ -74,39 +76,52 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return out.join(sizes, "component").select("id", "component", "component_size")
 
 
-def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 200, src: str = "source", dst: str = "target") -> DataFrame:
+def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+             max_iter: int = 500, src: str = "source", dst: str = "target",
+             checkpoint_every: int = 10) -> DataFrame:
     """``id, rank`` solving the PageRank equations with weighted links.
 
     Self-loops are dropped; a link repeated m times has weight m. Rank of
     nodes without out-links is spread evenly over all nodes. Ranks sum to 1.
+    Iterates until the L1 change of the rank vector is below ``tol``. Each
+    round runs one job: the new ranks are cached while one aggregate gives
+    both the change and the next round's dangling mass; every
+    ``checkpoint_every`` rounds the ranks go to reliable storage to cut the
+    lineage.
     """
-    ids = _checkpoint(nodes.select("id").distinct())
-    n = ids.count()
-    if n == 0:
-        return ids.withColumn("rank", F.lit(0.0))
     w = (links.where(F.col(src) != F.col(dst)).groupBy(F.col(src).alias("s"), F.col(dst).alias("d"))
          .agg(F.count(F.lit(1)).cast("double").alias("w")))
     out_w = w.groupBy("s").agg(F.sum("w").alias("_total"))
     edges = _checkpoint(w.join(out_w, "s").select("s", "d", (F.col("w") / F.col("_total")).alias("f")))
-    has_out = out_w.select(F.col("s").alias("id"))
-    ranks = _checkpoint(ids.withColumn("rank", F.lit(1.0 / n)))
-    for _ in range(max_iter):
-        contrib = (edges.join(ranks.withColumnRenamed("id", "s"), "s")
+    flagged = (nodes.select("id").distinct()
+               .join(out_w.select(F.col("s").alias("id"), F.lit(False).alias("_has_out")), "id", "left")
+               .select("id", F.col("_has_out").isNull().alias("dangling")))
+    flagged = _checkpoint(flagged)
+    stats = flagged.groupBy().agg(F.count(F.lit(1)), F.count_if("dangling")).first()
+    n, n_dangling = stats[0], stats[1]
+    if n == 0:
+        return flagged.select("id", F.lit(0.0).alias("rank"))
+    ranks = _checkpoint(flagged.withColumn("rank", F.lit(1.0 / n)))
+    dangling_mass = n_dangling / n
+    for i in range(1, max_iter + 1):
+        contrib = (edges.join(ranks.select(F.col("id").alias("s"), "rank"), "s")
                    .groupBy(F.col("d").alias("id")).agg(F.sum(F.col("f") * F.col("rank")).alias("_c")))
-        dangling = ranks.join(has_out, "id", "left_anti").agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_D"))
-        new = (ids.join(contrib, "id", "left").crossJoin(F.broadcast(dangling))
-               .select("id", (F.lit((1 - damping) / n)
-                              + F.lit(damping) * (F.coalesce("_c", F.lit(0.0)) + F.col("_D") / n))
-                       .alias("rank")))
-        new = _checkpoint(new)
-        delta = (new.join(ranks.withColumnRenamed("rank", "_old"), "id")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
+        # Each round's plan refers to the previous ranks once, so plans grow
+        # linearly between checkpoints.
+        new = flagged.join(contrib, "id", "left").select(
+            "id", "dangling",
+            (F.lit((1 - damping) / n)
+             + F.lit(damping) * (F.coalesce("_c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"))
+        new = _checkpoint(new) if i % checkpoint_every == 0 else new.cache()
+        change = (new.join(ranks.select("id", F.col("rank").alias("_old")), "id")
+                  .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))),
+                       F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0))).first())
+        ranks.unpersist()
         ranks = new
-        if delta is None or delta < tol:
+        dangling_mass = change[1] or 0.0
+        if change[0] is None or change[0] < tol:
             break
-    return ranks
+    return ranks.select("id", "rank")
 
 
 def bfs_hops(seeds: DataFrame, edges: DataFrame, k: int) -> DataFrame:
