@@ -172,7 +172,7 @@ def graph_document(graph: Graph, node_cols: list[str], link_cols: list[str],
     """A bounded graph (an overview) as one compact document row, like a part."""
     ns = graph.nodes.agg(F.array_sort(F.collect_list(record_json(graph.nodes, node_cols))).alias("_ns"))
     ls = graph.links.agg(F.array_sort(F.collect_list(record_json(graph.links, link_cols))).alias("_ls"))
-    return ns.crossJoin(ls).select(
+    return ns.withColumn("_ls", ls.scalar()).select(
         F.lit(part).cast("int").alias("part"),
         F.concat(F.lit('{"nodes":['), F.array_join("_ns", ","), F.lit('],"links":['),
                  F.array_join("_ls", ","), F.lit("]}")).alias("doc"),

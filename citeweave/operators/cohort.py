@@ -71,10 +71,15 @@ def field_cohort(paa: DataFrame, paperfields: DataFrame, institution_id: int,
 
 def restrict(df: DataFrame, ids: DataFrame, key: str = "paperid",
              ids_key: str = "paperid") -> DataFrame:
-    """Rows of ``df`` whose ``key`` is in the id list (a semi-join)."""
-    if key != ids_key:
-        ids = ids.select(F.col(ids_key).alias(key))
-    return df.join(ids.select(key), key, "left_semi")
+    """Rows of ``df`` whose ``key`` is in the id list (a semi-join).
+
+    The id side keeps its own column name, so restricting two columns by the
+    same id list gives identical plans and Spark reuses one exchange for both.
+    """
+    if key == ids_key:
+        return df.join(ids.select(ids_key), key, "left_semi")
+    right = ids.select(ids_key)
+    return df.join(right, df[key] == right[ids_key], "left_semi")
 
 
 def year_between(col: str, start: int | None, end: int | None):

@@ -127,9 +127,9 @@ def collaboration_summary(authorships: DataFrame, nodes: DataFrame, links: DataF
     sizes = team_sizes(authorships)
     papers = sizes.agg(F.count(F.lit(1)).alias("total_papers_before_filter"),
                        F.count_if(F.col("team_size") > max_authors).alias("excluded_huge_author_papers"))
-    n_nodes = nodes.agg(F.count(F.lit(1)).alias("total_nodes"))
-    n_links = links.agg(F.count(F.lit(1)).alias("total_links"))
-    return (papers.crossJoin(n_nodes).crossJoin(n_links)
+    n_nodes = nodes.agg(F.count(F.lit(1))).scalar()
+    n_links = links.agg(F.count(F.lit(1))).scalar()
+    return (papers.withColumn("total_nodes", n_nodes).withColumn("total_links", n_links)
             .select("total_papers_before_filter",
                     (F.col("total_papers_before_filter") - F.col("excluded_huge_author_papers"))
                     .alias("kept_papers"),

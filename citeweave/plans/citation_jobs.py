@@ -217,8 +217,7 @@ def citation_graph_bundle(spark: SparkSession, data_dir: str, spec: CohortSpec =
         isolated = g.nodes.where(F.col("total_degree") == 0)
         B.write_documents(B.node_part_documents(isolated, NODE_DOC_COLS, budget_bytes, buckets),
                           f"{root}/isolated")
-        totals = g.nodes.agg(F.count(F.lit(1)).alias("nodeCount")).crossJoin(
-            g.links.agg(F.count(F.lit(1)).alias("linkCount")))
+        totals = graph_totals(g)
         files = _bundle_files(spark, root)
         write_manifest(files, totals, root, "paper_citation_network_2019_2024", budget_bytes)
     return spark.read.parquet(f"{root}/manifest_files")
@@ -235,6 +234,13 @@ def _bundle_files(spark: SparkSession, root: str) -> DataFrame:
     return out.select("file", "role", "nodes", "links", "bytes")
 
 
+def graph_totals(g: Graph) -> DataFrame:
+    """One row: ``nodeCount`` and ``linkCount`` of a graph."""
+    return g.nodes.sparkSession.range(1).select(
+        g.nodes.agg(F.count(F.lit(1))).scalar().alias("nodeCount"),
+        g.links.agg(F.count(F.lit(1))).scalar().alias("linkCount"))
+
+
 def write_manifest(files: DataFrame, totals: DataFrame, root: str, source: str,
                    budget_bytes: int) -> None:
     """Write the per-file table and the manifest document of a bundle under ``root``."""
@@ -249,8 +255,10 @@ def write_manifest(files: DataFrame, totals: DataFrame, root: str, source: str,
         F.sum(F.when(F.col("role") == "overview", F.col("nodes"))).cast("bigint").alias("overviewNodeCount"),
         F.sum(F.when(F.col("role") == "overview", F.col("links"))).cast("bigint").alias("overviewLinkCount"),
         F.array_sort(F.collect_list(rec)).alias("files"))
-    doc = summary.crossJoin(totals).select(
-        F.lit(source).alias("source"), "overview", "parts", "isolated", "nodeCount", "linkCount",
+    doc = summary.select(
+        F.lit(source).alias("source"), "overview", "parts", "isolated",
+        totals.select("nodeCount").scalar().alias("nodeCount"),
+        totals.select("linkCount").scalar().alias("linkCount"),
         "overviewNodeCount", "overviewLinkCount",
         F.lit(round(budget_bytes / B.MIB, 6)).alias("maxPartMB"), "files")
     io.write_json_document(doc, f"{root}/manifest", pretty=False)

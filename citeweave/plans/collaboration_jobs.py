@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from citeweave.operators import bundle as B
 from citeweave.operators import collaboration as K
 from citeweave.operators.citation import Graph
-from citeweave.plans.citation_jobs import cached, write_manifest
+from citeweave.plans.citation_jobs import cached, graph_totals, write_manifest
 from citeweave.plans.common import PROJECT_COHORT, CohortSpec, out_folder, recent_cohort_ids
 from citeweave.sources import files as io
 from citeweave.sources.tables import Tables
@@ -172,8 +172,7 @@ def collaboration_bundle(spark: SparkSession, data_dir: str, root: str,
         placed = sharded_links(g, budget, spark.sparkContext.defaultParallelism).cache()
         B.write_documents(B.part_documents(placed), f"{root}/parts")
         placed.unpersist()
-        totals = g.nodes.agg(F.count(F.lit(1)).alias("nodeCount")).crossJoin(
-            g.links.agg(F.count(F.lit(1)).alias("linkCount")))
+        totals = graph_totals(g)
         files = B.written_files(spark, f"{root}/overview", root).withColumn("role", F.lit("overview")) \
             .unionByName(B.written_files(spark, f"{root}/parts", root).withColumn("role", F.lit("part")))
         write_manifest(files.select("file", "role", "nodes", "links", "bytes"), totals, root,

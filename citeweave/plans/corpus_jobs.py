@@ -154,11 +154,10 @@ def approx_heavy_cited(spark: SparkSession, data_dir: str, share: float = 0.001)
     """Papers cited by at least ``share`` of all reference rows, with their row counts.
 
     Counts are summed with map-side partial aggregation, so each task sends at
-    most one row per cited paper it saw; the threshold is a one-row aggregate
-    joined back, with no driver round trip.
+    most one row per cited paper it saw; the threshold is a scalar subquery over the
+    same table, with no driver round trip.
     """
     refs = Tables(spark, data_dir).paperrefs()
     counts = refs.groupBy("cited_paperid").agg(F.count(F.lit(1)).alias("estimate"))
-    total = refs.agg(F.count(F.lit(1)).alias("_r"))
-    return (counts.crossJoin(F.broadcast(total)).where(F.col("estimate") >= F.col("_r") * share)
-            .select("cited_paperid", "estimate"))
+    total = refs.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("estimate") >= total * share).select("cited_paperid", "estimate")
