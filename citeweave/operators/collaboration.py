@@ -94,13 +94,14 @@ def link_ends(links: DataFrame) -> DataFrame:
 
 
 def collaboration_nodes(authorships: DataFrame, links: DataFrame, max_authors: int = 60,
-                        min_author_papers: int = 1) -> DataFrame:
+                        min_author_papers: int = 1, ordered: bool = True) -> DataFrame:
     """Linked authors with ``name``, ``paper_count`` and ``collaborator_count``.
 
     ``name`` is the smallest display name on the author's eligible papers,
     ``paper_count`` their distinct eligible papers, ``collaborator_count`` the
-    authors they share a link with. Ordered by the two counts, descending,
-    ties by id.
+    authors they share a link with. With ``ordered`` the rows are sorted by
+    the two counts, descending, ties by id; leave it off when the nodes feed
+    further steps, since a global sort costs an extra pass.
     """
     elig_papers = eligible_members(memberships(authorships), 2, max_authors).select("paperid").distinct()
     rows = restrict(authorships, elig_papers)
@@ -114,7 +115,9 @@ def collaboration_nodes(authorships: DataFrame, links: DataFrame, max_authors: i
              .select(F.col("authorid").alias("id"), "name", "paper_count",
                      F.coalesce("collaborator_count", F.lit(0)).cast("bigint").alias("collaborator_count"),
                      F.lit("author").alias("type")))
-    return nodes.orderBy(F.desc("paper_count"), F.desc("collaborator_count"), "id")
+    if ordered:
+        nodes = nodes.orderBy(F.desc("paper_count"), F.desc("collaborator_count"), "id")
+    return nodes
 
 
 def collaboration_summary(authorships: DataFrame, nodes: DataFrame, links: DataFrame,

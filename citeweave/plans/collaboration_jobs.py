@@ -47,9 +47,11 @@ def authorships(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_C
     return K.cohort_authorships(t.author_papers(), recent_cohort_ids(t, spec, start_year))
 
 
-def author_graph(rows: DataFrame, params: GraphParams = DEFAULT_PARAMS) -> Graph:
+def author_graph(rows: DataFrame, params: GraphParams = DEFAULT_PARAMS,
+                 ordered: bool = False) -> Graph:
     links = K.collaboration_links(rows, params.max_authors, params.min_shared_papers)
-    nodes = K.collaboration_nodes(rows, links, params.max_authors, params.min_author_papers)
+    nodes = K.collaboration_nodes(rows, links, params.max_authors, params.min_author_papers,
+                                  ordered=ordered)
     return Graph(nodes, links)
 
 
@@ -77,7 +79,7 @@ def collaboration_links(spark: SparkSession, data_dir: str, spec: CohortSpec = P
 def collaboration_nodes(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
                         params: GraphParams = DEFAULT_PARAMS) -> DataFrame:
     """Linked authors with name, paper count and collaborator count."""
-    return author_graph(authorships(spark, data_dir, spec), params).nodes
+    return author_graph(authorships(spark, data_dir, spec), params, ordered=True).nodes
 
 
 def collaboration_summary(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,

@@ -105,17 +105,16 @@ def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct papers and distinct co-authors of every author, with no team cap.
 
-    Co-authors are distinct (author, co-author) pairs from a join of distinct
-    memberships on the paper id; their number is the answer's own size, so
-    large teams cost in proportion to the pairs they create.
+    Co-authors come from distinct unordered author pairs (each pair once, from
+    a join of distinct memberships on the paper id), counted at both ends.
+    Their number is the answer's own size, so large teams cost in proportion
+    to the pairs they create.
     """
     members = K.memberships(Tables(spark, data_dir).author_papers())
     papers = members.groupBy("authorid").agg(F.count(F.lit(1)).alias("paper_count"))
-    a = members.select("paperid", F.col("authorid"))
-    b = members.select(F.col("paperid").alias("_p"), F.col("authorid").alias("_co"))
-    co = (a.join(b, (F.col("paperid") == F.col("_p")) & (F.col("authorid") != F.col("_co")))
-          .select("authorid", "_co").distinct()
-          .groupBy("authorid").agg(F.count(F.lit(1)).alias("coauthor_count")))
+    pairs = K.member_pairs(members).select("source", "target").distinct()
+    ends = pairs.select(F.explode(F.array("source", "target")).alias("authorid"))
+    co = ends.groupBy("authorid").agg(F.count(F.lit(1)).alias("coauthor_count"))
     return papers.join(co, "authorid", "left").select(
         "authorid", "paper_count", F.coalesce("coauthor_count", F.lit(0)).cast("bigint")
         .alias("coauthor_count"))
