@@ -7,8 +7,6 @@ the graph's nodes and links once and release them at the end.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from citeweave.operators import citation as G
 from citeweave.operators.citation import Graph
 from citeweave.plans.common import PROJECT_COHORT, CohortSpec, cohort_ids, out_folder
 from citeweave.sources import files as io
+from citeweave.session import materialize
 from citeweave.sources.tables import Tables
 
 
@@ -28,15 +27,9 @@ def cohort_graph(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_
                             start_year, end_year, keep_isolated, with_retraction)
 
 
-@contextmanager
-def cached(graph: Graph):
-    """Cache a graph's two tables while several outputs are derived from them."""
-    nodes, links = graph.nodes.cache(), graph.links.cache()
-    try:
-        yield Graph(nodes, links)
-    finally:
-        nodes.unpersist()
-        links.unpersist()
+def materialized(graph: Graph) -> Graph:
+    """The graph with both tables stored, when several outputs are derived from it."""
+    return Graph(materialize(graph.nodes), materialize(graph.links))
 
 
 def citation_links(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
@@ -72,11 +65,11 @@ def citation_graph_connected(spark: SparkSession, data_dir: str,
     root = out_folder(spark, "citation_graph_connected", out_dir)
     g = cohort_graph(spark, data_dir, spec, 2016, 2025, keep_isolated=False,
                      with_retraction=True)
-    with cached(g) as g:
-        io.write_csv(g.nodes, f"{root}/nodes_csv")
-        io.write_csv(g.links, f"{root}/links_csv")
-        B.write_node_link(g.nodes, g.links, f"{root}/network_json")
-        schema = g.nodes.schema
+    g = materialized(g)
+    io.write_csv(g.nodes, f"{root}/nodes_csv")
+    io.write_csv(g.links, f"{root}/links_csv")
+    B.write_node_link(g.nodes, g.links, f"{root}/network_json")
+    schema = g.nodes.schema
     return io.read_csv(spark, f"{root}/nodes_csv", schema)
 
 
@@ -89,11 +82,11 @@ def citation_network_export(spark: SparkSession, data_dir: str,
     """
     root = out_folder(spark, "citation_network_export", out_dir)
     g = cohort_graph(spark, data_dir, spec, 2019, 2024)
-    with cached(g) as g:
-        io.write_csv(g.nodes, f"{root}/nodes")
-        io.write_csv(g.links, f"{root}/links")
-        B.write_node_link(g.nodes, g.links, f"{root}/network_json")
-        node_schema, link_schema = g.nodes.schema, g.links.schema
+    g = materialized(g)
+    io.write_csv(g.nodes, f"{root}/nodes")
+    io.write_csv(g.links, f"{root}/links")
+    B.write_node_link(g.nodes, g.links, f"{root}/network_json")
+    node_schema, link_schema = g.nodes.schema, g.links.schema
     nodes = io.read_csv(spark, f"{root}/nodes", node_schema)
     links = io.read_csv(spark, f"{root}/links", link_schema)
     return (nodes.agg(F.lit("nodes").alias("file_kind"), F.count(F.lit(1)).alias("row_count"))
@@ -116,15 +109,15 @@ def citation_overview(spark: SparkSession, data_dir: str, spec: CohortSpec = PRO
     root = out_folder(spark, "citation_overview", out_dir)
     g = cohort_graph(spark, data_dir, spec, 2019, 2024)
     ov = B.graph_overview(g, k, citation_rank())
-    with cached(ov) as ov:
-        B.write_node_link(ov.nodes.drop("rank"), ov.links, f"{root}/overview", partitions=1)
-        indeg = ov.links.groupBy(F.col("target").alias("id")).agg(
-            F.count(F.lit(1)).alias("overview_in_degree"))
-        out = (ov.nodes.join(indeg, "id", "left")
-               .select("id", "rank", "citation_count",
-                       F.coalesce("overview_in_degree", F.lit(0)).cast("bigint")
-                       .alias("overview_in_degree")))
-        out.write.mode("overwrite").parquet(f"{root}/overview_nodes")
+    ov = materialized(ov)
+    B.write_node_link(ov.nodes.drop("rank"), ov.links, f"{root}/overview", partitions=1)
+    indeg = ov.links.groupBy(F.col("target").alias("id")).agg(
+        F.count(F.lit(1)).alias("overview_in_degree"))
+    out = (ov.nodes.join(indeg, "id", "left")
+           .select("id", "rank", "citation_count",
+                   F.coalesce("overview_in_degree", F.lit(0)).cast("bigint")
+                   .alias("overview_in_degree")))
+    out.write.mode("overwrite").parquet(f"{root}/overview_nodes")
     return spark.read.parquet(f"{root}/overview_nodes")
 
 
@@ -133,11 +126,11 @@ def split_isolated(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJEC
     """Mark each node of the 2019-2024 graph isolated or not; write isolated nodes apart."""
     root = out_folder(spark, "split_isolated", out_dir)
     g = cohort_graph(spark, data_dir, spec, 2019, 2024)
-    with cached(g) as g:
-        g.nodes.where(F.col("total_degree") == 0).write.mode("overwrite") \
-            .parquet(f"{root}/isolated_nodes")
-        flags = G.split_isolated(g)
-        flags.write.mode("overwrite").parquet(f"{root}/node_flags")
+    g = materialized(g)
+    g.nodes.where(F.col("total_degree") == 0).write.mode("overwrite") \
+        .parquet(f"{root}/isolated_nodes")
+    flags = G.split_isolated(g)
+    flags.write.mode("overwrite").parquet(f"{root}/node_flags")
     return spark.read.parquet(f"{root}/node_flags")
 
 
@@ -205,21 +198,20 @@ def citation_graph_bundle(spark: SparkSession, data_dir: str, spec: CohortSpec =
     root = out_folder(spark, "citation_graph_bundle", out_dir)
     g = cohort_graph(spark, data_dir, spec, 2019, 2024)
     buckets = spark.sparkContext.defaultParallelism
-    with cached(g) as g:
-        ov = B.graph_overview(g, k, citation_rank())
-        B.write_documents(B.graph_document(ov, NODE_DOC_COLS, LINK_DOC_COLS), f"{root}/overview")
-        linked = Graph(g.nodes.where(F.col("total_degree") > 0), g.links)
-        costed = B.link_costs(linked, NODE_DOC_COLS, LINK_DOC_COLS).cache()
-        placed = B.assign_parts(costed, "_cost", ["source", "target", "_lj"],
-                                budget_bytes, buckets)
-        B.write_documents(B.part_documents(placed), f"{root}/parts")
-        costed.unpersist()
-        isolated = g.nodes.where(F.col("total_degree") == 0)
-        B.write_documents(B.node_part_documents(isolated, NODE_DOC_COLS, budget_bytes, buckets),
-                          f"{root}/isolated")
-        totals = graph_totals(g)
-        files = _bundle_files(spark, root)
-        write_manifest(files, totals, root, "paper_citation_network_2019_2024", budget_bytes)
+    g = materialized(g)
+    ov = B.graph_overview(g, k, citation_rank())
+    B.write_documents(B.graph_document(ov, NODE_DOC_COLS, LINK_DOC_COLS), f"{root}/overview")
+    linked = Graph(g.nodes.where(F.col("total_degree") > 0), g.links)
+    costed = materialize(B.link_costs(linked, NODE_DOC_COLS, LINK_DOC_COLS))
+    placed = B.assign_parts(costed, "_cost", ["source", "target", "_lj"],
+                            budget_bytes, buckets)
+    B.write_documents(B.part_documents(placed), f"{root}/parts")
+    isolated = g.nodes.where(F.col("total_degree") == 0)
+    B.write_documents(B.node_part_documents(isolated, NODE_DOC_COLS, budget_bytes, buckets),
+                      f"{root}/isolated")
+    totals = graph_totals(g)
+    files = _bundle_files(spark, root)
+    write_manifest(files, totals, root, "paper_citation_network_2019_2024", budget_bytes)
     return spark.read.parquet(f"{root}/manifest_files")
 
 

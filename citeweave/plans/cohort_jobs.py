@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from citeweave.operators import cohort as C
 from citeweave.plans.common import (PROJECT_COHORT, PROJECT_ROR, CohortSpec, cohort_ids,
                                     field_id, institution_id, out_folder)
+from citeweave.session import materialize
 from citeweave.sources import files as io
 from citeweave.sources.tables import AFFILIATIONS, Tables
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -50,22 +51,19 @@ def cohort_papers(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT
                   out_dir: str | None = None) -> DataFrame:
     """Year-bounded extracts of non-retracted cohort papers rows, one CSV per start year.
 
-    The cohort is computed once and cached, since every extract reuses it.
+    The cohort is computed once and stored, since every extract reuses it.
     Returns the extract of the first start year.
     """
     t = Tables(spark, data_dir)
     root = out_folder(spark, "cohort_papers", out_dir)
-    cohort = cohort_ids(t, spec).cache()
+    cohort = materialize(cohort_ids(t, spec))
     papers = t.papers()
     paths = []
-    try:
-        for year in start_years:
-            extract = C.cohort_papers(papers, cohort, year)
-            path = f"{root}/cohort_papers_from_{year}"
-            io.write_csv(extract, path)
-            paths.append((path, extract.schema))
-    finally:
-        cohort.unpersist()
+    for year in start_years:
+        extract = C.cohort_papers(papers, cohort, year)
+        path = f"{root}/cohort_papers_from_{year}"
+        io.write_csv(extract, path)
+        paths.append((path, extract.schema))
     return io.read_csv(spark, paths[0][0], paths[0][1])
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from citeweave.operators import bundle as B
 from citeweave.operators import collaboration as K
 from citeweave.operators.citation import Graph
-from citeweave.plans.citation_jobs import cached, graph_totals, write_manifest
+from citeweave.plans.citation_jobs import graph_totals, materialized, write_manifest
 from citeweave.plans.common import PROJECT_COHORT, CohortSpec, out_folder, recent_cohort_ids
 from citeweave.sources import files as io
+from citeweave.session import materialize
 from citeweave.sources.tables import Tables
 
 AUTHOR_NODE_COLS = ["id", "name", "paper_count", "collaborator_count", "type"]
@@ -104,17 +105,16 @@ def collaboration_network_export(spark: SparkSession, data_dir: str,
     root = out_folder(spark, "collaboration_network_export", out_dir)
     rows = authorships(spark, data_dir, spec)
     io.write_csv(rows, f"{root}/authorships")
-    rows = io.read_csv(spark, f"{root}/authorships", rows.schema).cache()
+    rows = materialize(io.read_csv(spark, f"{root}/authorships", rows.schema))
     g = author_graph(rows, params)
-    with cached(g) as g:
-        summary = K.collaboration_summary(rows, g.nodes, g.links, params.max_authors,
-                                          params.min_shared_papers, params.min_author_papers)
-        meta = summary.select(F.lit(spec.institution + " " + GRAPH_TITLE).alias("title"),
-                              F.lit(GRAPH_DESCRIPTION).alias("description"),
-                              F.lit(f"{root}/authorships").alias("source_file"), "*")
-        B.write_node_link(g.nodes.select(*AUTHOR_NODE_COLS), g.links.select(*AUTHOR_LINK_COLS),
-                          f"{root}/network_json", metadata=meta)
-    rows.unpersist()
+    g = materialized(g)
+    summary = K.collaboration_summary(rows, g.nodes, g.links, params.max_authors,
+                                      params.min_shared_papers, params.min_author_papers)
+    meta = summary.select(F.lit(spec.institution + " " + GRAPH_TITLE).alias("title"),
+                          F.lit(GRAPH_DESCRIPTION).alias("description"),
+                          F.lit(f"{root}/authorships").alias("source_file"), "*")
+    B.write_node_link(g.nodes.select(*AUTHOR_NODE_COLS), g.links.select(*AUTHOR_LINK_COLS),
+                      f"{root}/network_json", metadata=meta)
     recs = B.read_node_link_records(spark, f"{root}/network_json")
     return (recs.groupBy(F.when(F.col("kind") == "node", "nodes").otherwise("links").alias("part"))
             .agg(F.count(F.lit(1)).alias("record_count")))
@@ -149,14 +149,12 @@ def shard_graph(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_C
     """Assign every link to a part whose node-link document fits the budget; write the parts."""
     root = out_folder(spark, "shard_graph", out_dir)
     budget = part_budget(spark, data_dir, budget_bytes)
-    rows = authorships(spark, data_dir, spec).cache()
+    rows = materialize(authorships(spark, data_dir, spec))
     g = author_graph(rows, params)
-    with cached(g) as g:
-        placed = sharded_links(g, budget, spark.sparkContext.defaultParallelism).cache()
-        B.write_documents(B.part_documents(placed), f"{root}/parts")
-        placed.select("source", "target", "part").write.mode("overwrite").parquet(f"{root}/assignment")
-        placed.unpersist()
-    rows.unpersist()
+    g = materialized(g)
+    placed = materialize(sharded_links(g, budget, spark.sparkContext.defaultParallelism))
+    B.write_documents(B.part_documents(placed), f"{root}/parts")
+    placed.select("source", "target", "part").write.mode("overwrite").parquet(f"{root}/assignment")
     return spark.read.parquet(f"{root}/assignment")
 
 
@@ -165,21 +163,19 @@ def collaboration_bundle(spark: SparkSession, data_dir: str, root: str,
                          k: int = 1000, budget_bytes: int | None = None) -> DataFrame:
     """Write overview, parts and manifest of the co-authorship graph under ``root``."""
     budget = part_budget(spark, data_dir, budget_bytes)
-    rows = authorships(spark, data_dir, spec).cache()
+    rows = materialize(authorships(spark, data_dir, spec))
     g = author_graph(rows, params)
-    with cached(g) as g:
-        ov = B.graph_overview(g, k, author_rank())
-        B.write_documents(B.graph_document(Graph(ov.nodes.drop("rank"), ov.links),
-                                           AUTHOR_NODE_COLS, AUTHOR_LINK_COLS), f"{root}/overview")
-        placed = sharded_links(g, budget, spark.sparkContext.defaultParallelism).cache()
-        B.write_documents(B.part_documents(placed), f"{root}/parts")
-        placed.unpersist()
-        totals = graph_totals(g)
-        files = B.written_files(spark, f"{root}/overview", root).withColumn("role", F.lit("overview")) \
-            .unionByName(B.written_files(spark, f"{root}/parts", root).withColumn("role", F.lit("part")))
-        write_manifest(files.select("file", "role", "nodes", "links", "bytes"), totals, root,
-                       "author_collaboration_network", budget)
-    rows.unpersist()
+    g = materialized(g)
+    ov = B.graph_overview(g, k, author_rank())
+    B.write_documents(B.graph_document(Graph(ov.nodes.drop("rank"), ov.links),
+                                       AUTHOR_NODE_COLS, AUTHOR_LINK_COLS), f"{root}/overview")
+    placed = materialize(sharded_links(g, budget, spark.sparkContext.defaultParallelism))
+    B.write_documents(B.part_documents(placed), f"{root}/parts")
+    totals = graph_totals(g)
+    files = B.written_files(spark, f"{root}/overview", root).withColumn("role", F.lit("overview")) \
+        .unionByName(B.written_files(spark, f"{root}/parts", root).withColumn("role", F.lit("part")))
+    write_manifest(files.select("file", "role", "nodes", "links", "bytes"), totals, root,
+                   "author_collaboration_network", budget)
     return spark.read.parquet(f"{root}/manifest_files")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +22,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.driver.memory": "8g",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -69,3 +70,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/citeweave-out/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the shared checkpoint folder and continue from the stored copy.
+
+    Used for intermediate results that feed several outputs: the stored copy
+    survives the loss of an executor, and later queries plan against a plain
+    scan instead of the whole lineage. Spark removes the files once the
+    DataFrame is no longer referenced.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
