@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from citeweave.operators import bundle as B
 from citeweave.operators import collaboration as K
 from citeweave.operators.citation import Graph
+from citeweave.operators.cohort import first_paper_rows
 from citeweave.plans.citation_jobs import graph_totals, materialized, write_manifest
 from citeweave.plans.common import PROJECT_COHORT, CohortSpec, out_folder, recent_cohort_ids
 from citeweave.sources import files as io
@@ -207,3 +208,19 @@ def top_collaborators_per_author(spark: SparkSession, data_dir: str,
     links = K.collaboration_links(authorships(spark, data_dir, spec), params.max_authors,
                                   params.min_shared_papers, with_papers=False)
     return K.top_collaborators(links, k)
+
+
+def author_yearly_activity(spark: SparkSession, data_dir: str,
+                           spec: CohortSpec = PROJECT_COHORT) -> DataFrame:
+    """Papers per author and publication year over the recent cohort's authorships.
+
+    A paper's year is that of its first papers row; name variants of one
+    author count a paper once. Shown when a user clicks an author node.
+    """
+    t = Tables(spark, data_dir)
+    recent = recent_cohort_ids(t, spec)
+    members = K.memberships(K.cohort_authorships(t.author_papers(), recent))
+    years = (first_paper_rows(t.papers(ordered=True), recent)
+             .where(F.col("year").isNotNull()).select("paperid", "year"))
+    return (members.join(years, "paperid").groupBy("authorid", "year")
+            .agg(F.count(F.lit(1)).alias("paper_count")))

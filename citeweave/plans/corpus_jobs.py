@@ -160,3 +160,23 @@ def approx_heavy_cited(spark: SparkSession, data_dir: str, share: float = 0.001)
     counts = refs.groupBy("cited_paperid").agg(F.count(F.lit(1)).alias("estimate"))
     total = refs.agg(F.count(F.lit(1))).scalar()
     return counts.where(F.col("estimate") >= total * share).select("cited_paperid", "estimate")
+
+
+def field_rollup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers per top-level field and year, with sub-field tags rolled up to their parent.
+
+    A paper tagged with a field and with some of its sub-fields counts once for
+    that top-level field. The field list is a fixed reference list (a few
+    hundred rows), so the tag-to-parent lookup is broadcast.
+    """
+    t = Tables(spark, data_dir)
+    catalog = t.field_catalog()
+    parents = catalog.select("fieldid", F.coalesce("parent_fieldid", "fieldid").alias("top"))
+    tops = (t.paperfields().join(F.broadcast(parents), "fieldid")
+            .select("paperid", F.col("top").alias("fieldid")).distinct())
+    years = _first_papers(t).where(F.col("year").isNotNull()).select("paperid", "year")
+    counts = tops.join(years, "paperid").groupBy("fieldid", "year").agg(
+        F.count(F.lit(1)).alias("paper_count"))
+    names = catalog.select("fieldid", F.col("display_name").alias("field_name"))
+    return counts.join(F.broadcast(names), "fieldid", "left").select(
+        "fieldid", "field_name", "year", "paper_count")

@@ -57,6 +57,8 @@ JOBS = {
     "author_name_variants": corpus_jobs.author_name_variants,
     "author_productivity": corpus_jobs.author_productivity,
     "approx_heavy_cited": corpus_jobs.approx_heavy_cited,
+    "field_rollup_counts": corpus_jobs.field_rollup_counts,
+    "author_yearly_activity": collaboration_jobs.author_yearly_activity,
     "write_json_records": io_jobs.write_json_records,
     "convert_format": io_jobs.convert_format,
     "stream_papers_per_year": stream_jobs.stream_papers_per_year,
