@@ -6,6 +6,13 @@ after a failure rewrites that one partition with the same content, so nothing
 is counted twice. Reading returns, per key, the version of the highest batch
 (optionally only batches before a given one, which is what a batch reads as
 "the state before me"). A version can be a tombstone that withdraws the key.
+
+Every ``snapshot_every`` batches the live state is also written as a snapshot
+(in a sibling folder, one partition per snapshot). Readers start from the
+newest snapshot before the batch they need and add only the later batch
+partitions, which partition pruning keeps to a handful, so the cost of a read
+stays proportional to the live state rather than to the stream's history.
+Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -21,9 +28,12 @@ DELETED_COL = "_deleted"
 class ChangeLog:
     """Versioned rows keyed by ``keys``, stored under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str],
+                 snapshot_every: int = 20):
         self.spark = spark
         self.path = path
+        self.snapshots = path.rstrip("/") + "_snapshots"
+        self.snapshot_every = snapshot_every
         self.keys = keys
         self.schema = schema
         self.values = [f.name for f in schema.fields if f.name not in keys]
@@ -33,12 +43,32 @@ class ChangeLog:
         # discover the batch partition column, even before the first batch.
         marker = spark.createDataFrame([tuple([None] * len(schema.fields)) + (True, -1)], self.stored)
         marker.write.mode("ignore").partitionBy(BATCH_COL).parquet(path)
+        marker.write.mode("ignore").partitionBy(BATCH_COL).parquet(self.snapshots)
+
+    def _snapshot_before(self, before: int | None) -> int | None:
+        """The newest snapshot batch id below ``before`` (a folder listing, no data read)."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.snapshots)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        ids = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(BATCH_COL + "="):
+                n = int(name.split("=", 1)[1])
+                if n >= 0 and (before is None or n < before):
+                    ids.append(n)
+        return max(ids) if ids else None
 
     def _log(self, before: int | None) -> DataFrame:
         log = self.spark.read.schema(self.stored).parquet(self.path)
         if before is not None:
             log = log.where(F.col(BATCH_COL) < before)
-        return log
+        snap = self._snapshot_before(before)
+        if snap is None:
+            return log
+        base = self.spark.read.schema(self.stored).parquet(self.snapshots) \
+            .where(F.col(BATCH_COL) == snap)
+        return base.unionByName(log.where(F.col(BATCH_COL) > snap))
 
     def latest(self, before: int | None = None, keep_deleted: bool = False) -> DataFrame:
         """The newest version of each key (from batches before ``before`` when given)."""
@@ -60,3 +90,9 @@ class ChangeLog:
                               flag.alias(DELETED_COL), F.lit(batch_id).cast("bigint").alias(BATCH_COL))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COL).parquet(self.path))
+        if batch_id > 0 and batch_id % self.snapshot_every == 0:
+            live = self.latest(batch_id + 1)
+            (live.select(*[F.col(f.name) for f in self.schema.fields], F.lit(False).alias(DELETED_COL),
+                         F.lit(batch_id).cast("bigint").alias(BATCH_COL))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BATCH_COL).parquet(self.snapshots))

@@ -107,3 +107,18 @@ def test_collaboration_stream_matches_batch(spark, odd_dir, run_dir):
     feed(files, source)
     got = rows_of_spark(S.stream_collaboration_links(spark, odd_dir, source=source, out_dir=out))
     assert got == rows_of_spark(collaboration_jobs.collaboration_links(spark, odd_dir))
+
+
+def test_change_log_snapshots_keep_the_same_answer(spark, run_dir):
+    from citeweave.streaming.changelog import ChangeLog
+    from pyspark.sql.types import LongType, StructField, StructType
+    schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
+    log = ChangeLog(spark, f"{run_dir}/log", schema, ["k"], snapshot_every=2)
+    for batch in range(7):
+        rows = spark.createDataFrame([(batch % 3, batch), (10 + batch, batch)], schema)
+        log.write(rows, batch, F.col("v") == 4)
+    got = {r["k"]: r["v"] for r in log.latest().collect()}
+    # Batch 4 withdraws keys 1 and 14.
+    want = {0: 6, 2: 5, **{10 + b: b for b in range(7) if b != 4}}
+    assert got == want
+    assert {r["k"]: r["v"] for r in log.latest(4).collect()} == {0: 3, 1: 1, 2: 2, 10: 0, 11: 1, 12: 2, 13: 3}
