@@ -26,9 +26,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(v):
+def norm(v, top: bool = False):
+    """A comparable form: structs as sorted (field, value) pairs, maps as sorted items."""
     if v is None:
         return None
+    if hasattr(v, "asDict") and not top:
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, dt.datetime):
@@ -37,8 +40,6 @@ def norm(v):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     return v
 
 
