@@ -21,6 +21,7 @@ from citeweave.operators import cohort as C
 from citeweave.operators import collaboration as K
 from citeweave.operators.citation import link_degrees
 from citeweave.plans.common import PROJECT_COHORT, CohortSpec, cohort_ids, out_folder, recent_cohort_ids
+from citeweave.session import materialize
 from citeweave.sources.tables import SCHEMAS, Tables, table_path
 from citeweave.streaming.changelog import ChangeLog
 
@@ -161,11 +162,13 @@ def stream_cohort_extract(spark: SparkSession, data_dir: str, source: str | None
                           out_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Append arriving non-retracted cohort papers rows to a year-organised Parquet folder.
 
-    The cohort comes from the static tables; the file sink's commit log makes
-    the output exactly-once across restarts.
+    The cohort comes from the static tables and is stored once when the job
+    starts, so micro-batches join against the stored ids instead of recomputing
+    them; the file sink's commit log makes the output exactly-once across
+    restarts.
     """
     root = out_folder(spark, "stream_cohort_extract", out_dir)
-    cohort = cohort_ids(Tables(spark, data_dir), spec)
+    cohort = materialize(cohort_ids(Tables(spark, data_dir), spec))
     stream = table_stream(spark, source or table_path(data_dir, "papers"), "papers", files_per_batch)
     extract = C.cohort_papers(stream, cohort, start_year)
     run_available(extract, f"{root}/checkpoint",
@@ -230,16 +233,13 @@ def stream_collaboration_links(spark: SparkSession, data_dir: str, source: str |
                                out_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Co-authorship links of the recent cohort kept current as authorships arrive."""
     root = out_folder(spark, "stream_collaboration_links", out_dir)
-    recent = recent_cohort_ids(Tables(spark, data_dir), spec).cache()
+    recent = materialize(recent_cohort_ids(Tables(spark, data_dir), spec))
     members = ChangeLog(spark, f"{root}/memberships", MEMBER, ["paperid", "authorid"])
     links = ChangeLog(spark, f"{root}/links", LINK, ["source", "target"])
     stream = table_stream(spark, source or table_path(data_dir, "author_papers"), "author_papers",
                           files_per_batch)
-    try:
-        run_available(stream, f"{root}/checkpoint",
-                      collaboration_links_batch(recent, members, links, max_authors))
-    finally:
-        recent.unpersist()
+    run_available(stream, f"{root}/checkpoint",
+                  collaboration_links_batch(recent, members, links, max_authors))
     out = links.latest()
     return out.select("source", "target", "weight", F.col("weight").alias("shared_paper_count"),
                       "shared_papers", F.lit("collaboration").alias("type"))
