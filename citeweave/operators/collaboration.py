@@ -149,3 +149,41 @@ def top_collaborators(links: DataFrame, k: int = 5) -> DataFrame:
     return (link_ends(links).withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
             .select("authorid", "collaborator", "weight", F.col("rank").cast("int")))
+
+
+def coauthor_counts(members: DataFrame, large_team: int = 100) -> DataFrame:
+    """``authorid, coauthor_count``: distinct other authors sharing a paper, exactly.
+
+    Teams of up to ``large_team`` authors are paired directly. Larger teams are
+    never paired: an author's large papers form a signature, and the number of
+    distinct members of each distinct signature's teams is counted once for
+    all authors sharing that signature. A partner met on a small paper counts
+    extra only when it shares none of the author's large papers. So a paper
+    holding a large share of all authorships costs in proportion to its team,
+    not to the square of it, as long as its authors mostly share the same set
+    of large papers.
+    """
+    sizes = group_sizes(members, name="_n")
+    sized = members.join(sizes, "paperid")
+    small = sized.where(F.col("_n") <= large_team).select("paperid", "authorid")
+    large = sized.where(F.col("_n") > large_team).select("paperid", "authorid")
+    signature = large.groupBy("authorid").agg(F.array_sort(F.collect_list("paperid")).alias("sig"))
+    sig_members = (signature.select("sig").distinct()
+                   .select("sig", F.explode("sig").alias("paperid"))
+                   .join(large, "paperid").select("sig", "authorid").distinct())
+    union_size = sig_members.groupBy("sig").agg(F.count(F.lit(1)).alias("_u"))
+    from_large = signature.join(union_size, "sig").select(
+        "authorid", (F.col("_u") - 1).alias("_large"))
+    pairs = member_pairs(small).select("source", "target").distinct()
+    both = pairs.select(F.col("source").alias("authorid"), F.col("target").alias("partner")) \
+        .unionByName(pairs.select(F.col("target").alias("authorid"), F.col("source").alias("partner")))
+    a_large = large.select(F.col("authorid"), F.col("paperid").alias("_lp"))
+    b_large = large.select(F.col("authorid").alias("partner"), F.col("paperid").alias("_lp"))
+    shared = both.join(a_large, "authorid").join(b_large, ["partner", "_lp"]) \
+        .select("authorid", "partner").distinct()
+    extra = (both.join(shared, ["authorid", "partner"], "left_anti")
+             .groupBy("authorid").agg(F.count(F.lit(1)).alias("_small")))
+    authors = members.select("authorid").distinct()
+    return (authors.join(from_large, "authorid", "left").join(extra, "authorid", "left")
+            .select("authorid", (F.coalesce("_large", F.lit(0)) + F.coalesce("_small", F.lit(0)))
+                    .cast("bigint").alias("coauthor_count")))

@@ -102,19 +102,15 @@ def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("name_count") >= 2))
 
 
-def author_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_productivity(spark: SparkSession, data_dir: str, large_team: int = 100) -> DataFrame:
     """Distinct papers and distinct co-authors of every author, with no team cap.
 
-    Co-authors come from distinct unordered author pairs (each pair once, from
-    a join of distinct memberships on the paper id), counted at both ends.
-    Their number is the answer's own size, so large teams cost in proportion
-    to the pairs they create.
+    The co-author count is exact; teams above ``large_team`` authors are never
+    expanded into pairs (see :func:`citeweave.operators.collaboration.coauthor_counts`).
     """
     members = K.memberships(Tables(spark, data_dir).author_papers())
     papers = members.groupBy("authorid").agg(F.count(F.lit(1)).alias("paper_count"))
-    pairs = K.member_pairs(members).select("source", "target").distinct()
-    ends = pairs.select(F.explode(F.array("source", "target")).alias("authorid"))
-    co = ends.groupBy("authorid").agg(F.count(F.lit(1)).alias("coauthor_count"))
+    co = K.coauthor_counts(members, large_team)
     return papers.join(co, "authorid", "left").select(
         "authorid", "paper_count", F.coalesce("coauthor_count", F.lit(0)).cast("bigint")
         .alias("coauthor_count"))

@@ -84,3 +84,11 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     got = rows_of_spark(JOBS[name](spark, data_dir))
     want = rows_of_sql(duck(data_dir), sql.load(name))
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("large_team", [3, 20])
+def test_coauthor_counts_are_exact_for_any_large_team_threshold(spark, data_root, large_team):
+    data_dir = f"{data_root}/odd"
+    got = rows_of_spark(corpus_jobs.author_productivity(spark, data_dir, large_team=large_team))
+    want = rows_of_sql(duck(data_dir), sql.load("author_productivity"))
+    assert got == want, diff(got, want)
