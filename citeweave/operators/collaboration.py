@@ -155,22 +155,28 @@ def coauthor_counts(members: DataFrame, large_team: int = 100) -> DataFrame:
     """``authorid, coauthor_count``: distinct other authors sharing a paper, exactly.
 
     Teams of up to ``large_team`` authors are paired directly. Larger teams are
-    never paired: an author's large papers form a signature, and the number of
-    distinct members of each distinct signature's teams is counted once for
-    all authors sharing that signature. A partner met on a small paper counts
-    extra only when it shares none of the author's large papers. So a paper
-    holding a large share of all authorships costs in proportion to its team,
-    not to the square of it, as long as its authors mostly share the same set
+    never paired: an author's set of large papers is their signature, and the
+    number of distinct members of each distinct signature's teams is counted
+    once for all authors sharing that signature. A partner met on a small paper
+    counts extra only when it shares none of the author's large papers. So a
+    paper holding a large share of all authorships costs in proportion to its
+    team, not to its square, as long as its authors mostly share the same set
     of large papers.
+
+    A signature is a fingerprint aggregated without collecting the set: the
+    count, the sum and the exclusive-or of 64-bit hashes of its paper ids (two
+    different sets agree on all three with probability about 2**-128).
     """
     sizes = group_sizes(members, name="_n")
     sized = members.join(sizes, "paperid")
     small = sized.where(F.col("_n") <= large_team).select("paperid", "authorid")
     large = sized.where(F.col("_n") > large_team).select("paperid", "authorid")
-    signature = large.groupBy("authorid").agg(F.array_sort(F.collect_list("paperid")).alias("sig"))
-    sig_members = (signature.select("sig").distinct()
-                   .select("sig", F.explode("sig").alias("paperid"))
-                   .join(large, "paperid").select("sig", "authorid").distinct())
+    h = F.xxhash64("paperid")
+    signature = large.groupBy("authorid").agg(F.struct(
+        F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("s"),
+        F.bit_xor(h).alias("x")).alias("sig"))
+    sig_papers = large.join(signature, "authorid").select("sig", "paperid").distinct()
+    sig_members = (sig_papers.join(large, "paperid").select("sig", "authorid").distinct())
     union_size = sig_members.groupBy("sig").agg(F.count(F.lit(1)).alias("_u"))
     from_large = signature.join(union_size, "sig").select(
         "authorid", (F.col("_u") - 1).alias("_large"))
