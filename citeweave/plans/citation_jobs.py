@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from citeweave.operators import bundle as B
 from citeweave.operators import citation as G
 from citeweave.operators.citation import Graph
+from citeweave.operators.cohort import restrict
 from citeweave.plans.common import PROJECT_COHORT, CohortSpec, cohort_ids, out_folder
 from citeweave.sources import files as io
 from citeweave.session import materialize
@@ -254,3 +255,32 @@ def write_manifest(files: DataFrame, totals: DataFrame, root: str, source: str,
         "overviewNodeCount", "overviewLinkCount",
         F.lit(round(budget_bytes / B.MIB, 6)).alias("maxPartMB"), "files")
     io.write_json_document(doc, f"{root}/manifest", pretty=False)
+
+
+def cohort_citation_flows(spark: SparkSession, data_dir: str,
+                          spec: CohortSpec = PROJECT_COHORT) -> DataFrame:
+    """Citations between the cohort and every institution, both ways.
+
+    ``cited_by_institution`` counts reference rows whose cited paper is in the
+    cohort and whose citing paper has an author at the institution;
+    ``citing_institution`` counts rows whose citing paper is in the cohort and
+    whose cited paper has an author there. Repeated reference rows count; a
+    paper with several authors at one institution counts once per row. Each
+    side is summed with map-side partial aggregation, so the largest
+    institutions never sit whole on one task.
+    """
+    t = Tables(spark, data_dir)
+    cohort = cohort_ids(t, spec)
+    inst = (t.paa().where(F.col("institutionid").isNotNull())
+            .select("paperid", F.col("institutionid").alias("institution_id")).distinct())
+    refs = t.paperrefs().select("citing_paperid", "cited_paperid")
+    inbound = (restrict(refs, cohort, "cited_paperid", "paperid")
+               .join(inst, F.col("citing_paperid") == inst["paperid"])
+               .groupBy("institution_id").agg(F.count(F.lit(1)).alias("cited_by_institution")))
+    outbound = (restrict(refs, cohort, "citing_paperid", "paperid")
+                .join(inst, F.col("cited_paperid") == inst["paperid"])
+                .groupBy("institution_id").agg(F.count(F.lit(1)).alias("citing_institution")))
+    return (inbound.join(outbound, "institution_id", "full")
+            .select("institution_id",
+                    F.coalesce("cited_by_institution", F.lit(0)).cast("bigint").alias("cited_by_institution"),
+                    F.coalesce("citing_institution", F.lit(0)).cast("bigint").alias("citing_institution")))

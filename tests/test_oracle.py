@@ -22,6 +22,7 @@ JOBS = {
     "citation_lag_histogram": citation_jobs.citation_lag_histogram,
     "citation_link_quality": citation_jobs.citation_link_quality,
     "degree_distribution": citation_jobs.degree_distribution,
+    "cohort_citation_flows": citation_jobs.cohort_citation_flows,
     "resolve_institution": cohort_jobs.resolve_institution,
     "institution_papers": cohort_jobs.institution_papers,
     "field_cohort": cohort_jobs.field_cohort,
