@@ -21,9 +21,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.driver.memory": "8g",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# In local mode the driver JVM runs every task, so it gets more than the default heap.
+LOCAL_CONF = {"spark.driver.memory": "8g"}
 
 
 def build_session(app_name: str = "citeweave", master: str | None = None,
@@ -38,6 +39,8 @@ def build_session(app_name: str = "citeweave", master: str | None = None,
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if master and master.startswith("local"):
+        conf.update(LOCAL_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
