@@ -97,3 +97,21 @@ def test_empty_table_round_trip(spark, out_dir):
     empty = spark.createDataFrame([], AUTHOR_PAPERS)
     back = io.read_csv(spark, io.write_csv(empty, f"{out_dir}/empty.csv"), AUTHOR_PAPERS)
     assert back.count() == 0
+
+
+def test_dashboard_embeds_a_supplied_global_histogram_unchanged(spark, odd_dir, out_dir):
+    from citeweave.operators import extracts as X
+    from citeweave.plans import extract_jobs
+    extract = Tables(spark, odd_dir).extract_rows()
+    hist = X.patent_histogram(X.merge_duplicate_papers(extract))
+    hist_path = extract_jobs.write_histogram_document(hist, f"{out_dir}/hist", "Title")
+    doc = extract_jobs.dashboard_document(spark, odd_dir)
+    path = extract_jobs.write_dashboard(doc, f"{out_dir}/dash", hist_path)
+    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(local(path) + "/part-*"))
+    parsed = json.loads(text)
+    embedded = json.loads("".join(open(f, encoding="utf-8").read()
+                                  for f in glob.glob(local(hist_path) + "/part-*")))
+    assert parsed["globalPatentHistogram"] == embedded
+    assert set(parsed) == {"title", "description", "timeline", "patentHistogramByYear",
+                           "globalPatentHistogram"}
+    assert [c["year"] for c in parsed["timeline"]] == sorted(c["year"] for c in parsed["timeline"])
