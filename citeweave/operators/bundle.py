@@ -6,7 +6,7 @@ is one JSON document ``{[metadata,] nodes: [...], links: [...]}``. Each record
 is one line; range partitioning on (section, key) keeps the sections in order
 across part files, so every task writes its own slice and nothing is gathered.
 
-*Parts.* ``shard_links`` cuts a graph into parts whose compact document stays
+*Parts.* ``assign_parts`` cuts a graph into parts whose compact document stays
 under a byte budget. A link's cost is the UTF-8 size of its record plus the
 records of both its ends plus separators. With a global order of links and
 the exclusive running sum ``S`` of costs, link ``i`` goes to part
