@@ -11,8 +11,9 @@ under a byte budget. A link's cost is the UTF-8 size of its record plus the
 records of both its ends plus separators. With a global order of links and
 the exclusive running sum ``S`` of costs, link ``i`` goes to part
 ``floor(S_i / C) + 1`` where ``C = budget - envelope - max_cost``. A part then
-holds costs summing to less than ``C + max_cost``, so it never overflows, and
-no part number is skipped because no single cost exceeds ``C``. The running
+holds costs summing to less than ``C + max_cost``, so it never overflows. When
+no single cost exceeds ``C`` no part number is skipped; otherwise (budgets
+under about twice the largest record) the parts are renumbered densely. The running
 sum is computed in two levels (per hash bucket, then bucket offsets from a
 table with one row per bucket), never in one global window.
 """
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeweave.operators.citation import Graph
+from citeweave.session import materialize
 
 ENVELOPE = '{"nodes":[],"links":[]}'
 # The text writer ends each document with one line break.
@@ -123,11 +125,7 @@ def assign_parts(items: DataFrame, cost_col: str, key: list[str], budget: int,
         return items.withColumn("part", F.lit(1).cast("int"))
     if ENVELOPE_BYTES + max_cost > budget:
         raise ValueError(f"A single record of {max_cost} bytes cannot fit a {budget}-byte part")
-    capacity = budget - ENVELOPE_BYTES - max_cost
-    if capacity < max_cost:
-        raise ValueError(
-            f"Budget {budget} is too small: parts must hold at least two records of "
-            f"{max_cost} bytes")
+    capacity = max(budget - ENVELOPE_BYTES - max_cost, 1)
     b = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
     bucketed = items.withColumn("_b", b)
     w = Window.partitionBy("_b").orderBy(*key).rowsBetween(Window.unboundedPreceding, 0)
@@ -138,8 +136,31 @@ def assign_parts(items: DataFrame, cost_col: str, key: list[str], budget: int,
             Window.unboundedPreceding, -1)), F.lit(0)))
     placed = local.join(F.broadcast(offsets.select("_b", "_off")), "_b")
     start = F.col("_off") + F.col("_incl") - F.col(cost_col)
-    return (placed.withColumn("part", (F.floor(start / F.lit(capacity)) + 1).cast("int"))
-            .drop("_b", "_incl", "_off"))
+    placed = (placed.withColumn("part", (F.floor(start / F.lit(capacity)) + 1).cast("bigint"))
+              .drop("_b", "_incl", "_off"))
+    if capacity >= max_cost:
+        return placed.withColumn("part", F.col("part").cast("int"))
+    # A record larger than the capacity can skip part numbers: renumber densely.
+    dense = dense_index(placed, "part")
+    return placed.join(dense, "part").drop("part").withColumnRenamed("_dense", "part")
+
+
+def dense_index(df: DataFrame, col: str) -> DataFrame:
+    """``col, _dense``: each distinct value of ``col`` with its 1-based rank.
+
+    Two levels instead of one global window: values are range-partitioned,
+    ranked inside each partition, and shifted by the counts of the partitions
+    before them (a table with one row per partition).
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    local = materialize(df.select(col).distinct().repartitionByRange(n, col)
+                        .withColumn("_pid", F.spark_partition_id()))
+    ranked = local.withColumn("_r", F.row_number().over(Window.partitionBy("_pid").orderBy(col)))
+    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return ranked.join(F.broadcast(offsets.select("_pid", "_off")), "_pid").select(
+        col, (F.col("_off") + F.col("_r")).cast("int").alias("_dense"))
 
 
 def part_documents(costed: DataFrame) -> DataFrame:

@@ -94,3 +94,18 @@ def test_citation_bundle_laws(spark, odd_dir, out_dir):
     assert manifest["nodeCount"] == n_nodes and manifest["linkCount"] == n_links
     assert manifest["overview"] not in manifest["parts"]
     assert {f["file"] for f in manifest["files"]} == {r["file"] for r in rows}
+
+
+def test_budget_just_above_the_largest_link_still_packs(spark, odd_dir, out_dir):
+    rows = collaboration_jobs.authorships(spark, odd_dir)
+    g = collaboration_jobs.author_graph(rows)
+    costed = B.link_costs(g, collaboration_jobs.AUTHOR_NODE_COLS, collaboration_jobs.AUTHOR_LINK_COLS)
+    largest = costed.agg(F.max("_cost")).first()[0]
+    budget = B.ENVELOPE_BYTES + largest + largest // 2
+    placed = B.assign_parts(costed, "_cost", ["source", "target"], budget, 4).cache()
+    parts = sorted(r[0] for r in placed.select("part").distinct().collect())
+    assert parts == list(range(1, len(parts) + 1))
+    assert placed.count() == g.links.count()
+    path = B.write_documents(B.part_documents(placed), f"{out_dir}/tight")
+    for f in glob.glob(os.path.join(local(path), "part=*", "*.txt")):
+        assert os.path.getsize(f) <= budget
