@@ -111,9 +111,16 @@ def partition_by_year(spark: SparkSession, data_dir: str, spec: CohortSpec = PRO
             .agg(F.count(F.lit(1)).alias("row_count")))
 
 
-def write_by_year(rows: DataFrame, path: str) -> str:
-    """Write rows as Parquet under ``year=`` folders, replacing only the years present."""
-    (rows.repartition("year").write.mode("overwrite")
+def write_by_year(rows: DataFrame, path: str, writers_per_year: int = 8) -> str:
+    """Write rows as Parquet under ``year=`` folders, replacing only the years present.
+
+    Each year is spread over up to ``writers_per_year`` tasks (a hash of the
+    paper id picks one), so a year holding a large share of the rows is not
+    written by a single task, and each year gets a bounded number of files.
+    """
+    salt = F.pmod(F.xxhash64("paperid"), F.lit(writers_per_year)) if "paperid" in rows.columns \
+        else F.lit(0)
+    (rows.repartition("year", salt).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path))
     return path
 
