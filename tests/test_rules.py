@@ -167,3 +167,15 @@ def test_weights_sum_to_pairs_of_eligible_papers(spark, odd_dir):
     expected = sizes.agg(F.sum(F.col("team_size") * (F.col("team_size") - 1) / 2)).first()[0]
     got = K.collaboration_links(rows, 60, with_papers=False).agg(F.sum("weight")).first()[0]
     assert got == expected
+
+
+def test_quarantine_and_clean_tables_split_every_row_once(spark, odd_dir, out_dir):
+    from citeweave.plans import extract_jobs
+    from citeweave.sources.tables import Tables
+    rows = Tables(spark, odd_dir).extract_rows()
+    bad = extract_jobs.extract_quarantine(spark, odd_dir, out_dir=out_dir)
+    clean = spark.read.parquet(f"{out_dir}/clean")
+    assert bad.count() + clean.count() == rows.count()
+    keys = ["source_file", "row_index"]
+    assert clean.select(*keys).join(bad.select(*keys), keys).count() == 0
+    assert bad.where(F.size("reasons") == 0).count() == 0
