@@ -17,6 +17,8 @@ Nothing is deleted.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -46,15 +48,13 @@ class ChangeLog:
         marker.write.mode("ignore").partitionBy(BATCH_COL).parquet(self.snapshots)
 
     def _snapshot_before(self, before: int | None) -> int | None:
-        """The newest snapshot batch id below ``before`` (a folder listing, no data read)."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.snapshots)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        """The newest snapshot batch id below ``before`` (from the file listing, no data read)."""
+        files = self.spark.read.schema(self.stored).parquet(self.snapshots).inputFiles()
         ids = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(BATCH_COL + "="):
-                n = int(name.split("=", 1)[1])
+        for f in files:
+            m = re.search(BATCH_COL + r"=(-?[0-9]+)/", f)
+            if m:
+                n = int(m.group(1))
                 if n >= 0 and (before is None or n < before):
                     ids.append(n)
         return max(ids) if ids else None

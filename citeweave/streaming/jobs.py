@@ -30,12 +30,15 @@ def stream_path(spark: SparkSession, path: str) -> str:
     """The path to watch: a folder as is, a single file through a glob matching only it.
 
     The file source watches folders; a one-character class on the last letter
-    keeps the pattern exact.
+    keeps the pattern exact. Whether the path is a file is read from the batch
+    reader's file listing (no data is read).
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except Exception:
+        return path
+    bare = path.rstrip("/").split(":", 1)[-1].lstrip("/")
+    if len(files) == 1 and files[0].split(":", 1)[-1].lstrip("/") == bare:
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
