@@ -144,3 +144,19 @@ def yearly_top_cited(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJ
     w = Window.partitionBy("year").orderBy(F.desc_nulls_last("citation_count"), "paperid")
     return (kept.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("year", F.col("rank").cast("int"), "paperid", "citation_count"))
+
+
+def institutions_by_ror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Institutions grouped by canonical ROR id, to see which ones share a ROR.
+
+    The ROR column holds 'https://ror.org/<id>', a bare id or an upper-cased
+    form; the canonical id is the lower-cased last path segment. Rows without
+    a ROR are left out.
+    """
+    aff = Tables(spark, data_dir).affiliations()
+    canon = F.lower(F.regexp_extract(F.trim(F.col("ror")), r"([^/]+)/*$", 1))
+    keyed = aff.where(F.col("ror").isNotNull()).select(canon.alias("ror_id"), "institution_id") \
+        .where(F.col("ror_id") != "")
+    return keyed.groupBy("ror_id").agg(
+        F.count(F.lit(1)).alias("institution_count"),
+        F.array_sort(F.collect_list("institution_id")).alias("institution_ids"))

@@ -30,6 +30,7 @@ JOBS = {
     "cohort_timeline": cohort_jobs.cohort_timeline,
     "partition_by_year": cohort_jobs.partition_by_year,
     "yearly_top_cited": cohort_jobs.yearly_top_cited,
+    "institutions_by_ror": cohort_jobs.institutions_by_ror,
     "recent_years": extract_jobs.recent_years,
     "papers_per_year": extract_jobs.papers_per_year,
     "merge_duplicate_papers": extract_jobs.merge_duplicate_papers,
