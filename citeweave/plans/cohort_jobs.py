@@ -76,14 +76,15 @@ TIMELINE_SCHEMA = StructType([StructField("year", IntegerType()),
                               StructField("paper_count", LongType())])
 
 
-def cohort_timeline(spark: SparkSession, data_dir: str, ror_pattern: str = PROJECT_ROR,
+def cohort_timeline(spark: SparkSession, data_dir: str, ror_pattern: str | None = PROJECT_ROR,
                     spec: CohortSpec = PROJECT_COHORT, start_year: int = 2014,
                     out_dir: str | None = None) -> DataFrame:
     """Non-retracted cohort papers per year since ``start_year``, from the raw tables.
 
     The institution must be the only affiliations row matching both the ROR
-    pattern and the name; otherwise the job stops with an error. Each paper
-    counts once, by its first papers row. Written as a JSON array of records.
+    pattern and the name (``ror_pattern=None`` selects by name alone);
+    otherwise the job stops with an error. Each paper counts once, by its
+    first papers row. Written as a JSON array of records.
     """
     t = Tables(spark, data_dir)
     inst = C.lookup_institution_id(t.affiliations(), spec.institution, ror_pattern)
