@@ -109,3 +109,9 @@ def test_budget_just_above_the_largest_link_still_packs(spark, odd_dir, out_dir)
     path = B.write_documents(B.part_documents(placed), f"{out_dir}/tight")
     for f in glob.glob(os.path.join(local(path), "part=*", "*.txt")):
         assert os.path.getsize(f) <= budget
+
+
+def test_dense_index_closes_gaps(spark):
+    values = spark.createDataFrame([(v,) for v in [10, 3, 7, 7, 42, 3]], "part bigint")
+    got = {r["part"]: r["_dense"] for r in B.dense_index(values, "part").collect()}
+    assert got == {3: 1, 7: 2, 10: 3, 42: 4}
