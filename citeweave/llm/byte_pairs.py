@@ -19,7 +19,6 @@ is empty and has no tokens. Extra columns are ignored.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 from array import array
@@ -29,9 +28,12 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citeweave.llm import corpus
+from citeweave.llm.hashing import text_chunks
 
 # The split pattern of byte-level encodings.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -63,9 +65,9 @@ class _Known(dict):
         super().__init__()
         self.pairs = pairs
 
-    def __missing__(self, piece: str) -> tuple[bytes, str]:
+    def __missing__(self, piece: str) -> bytes:
         ids = [i for word in WORD.findall(piece) for i in self.pairs.encode_word(word)]
-        out = array("i", ids).tobytes(), ",".join(map(str, ids))
+        out = array("i", ids).tobytes()
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         if len(piece) <= 64:
@@ -164,15 +166,14 @@ class BytePairs:
                 token = tokens.pop()
                 at -= sizes[token]
 
-    def encode(self, text: str) -> tuple[np.ndarray, str]:
-        """The ids of ``text``, and the same as comma-joined decimals."""
+    def encode(self, text: str) -> np.ndarray:
         pieces = []
         for part in self.split_special.split(text) if self.split_special else [text]:
             if part in self.special:
-                pieces.append((np.int32(self.special[part]).tobytes(), str(self.special[part])))
+                pieces.append(np.int32(self.special[part]).tobytes())
             elif part:
                 pieces += map(self.known.__getitem__, _pieces(part))
-        return np.frombuffer(b"".join([p[0] for p in pieces]), np.int32), ",".join([p[1] for p in pieces])
+        return np.frombuffer(b"".join(pieces), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         lengths = self.lengths[ids]
@@ -182,34 +183,58 @@ class BytePairs:
         return self.letters[np.repeat(self.offsets[ids] - ends + lengths, lengths) + np.arange(ends[-1])].tobytes()
 
 
+def _definition(spark: SparkSession, tokenizer: str) -> Broadcast:
+    with open(tokenizer, encoding="utf-8") as f:
+        return spark.sparkContext.broadcast(f.read())
+
+
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` for every row of ``docs``.
+    """``doc_id, ids`` for every row of ``docs``.
 
     ``tokenizer`` is the path of a byte-level tokenizer file that the driver
-    can read; its text is sent to the executors.
+    can read; its text is sent to the executors. A special token's name in a
+    text becomes that token.
     """
-    with open(tokenizer, encoding="utf-8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+    definition = _definition(docs.sparkSession, tokenizer)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = BytePairs(definition.value)
         for batch in batches:
-            counts, encoded, decoded = [], [], []
-            for text in batch["text"]:
-                ids, decimals = pairs.encode(text.as_py() or "")
-                counts.append(len(ids))
-                encoded.append(hashlib.sha256(decimals.encode()).hexdigest())
-                back = pairs.decode(ids).decode("utf-8", "replace")
-                decoded.append(hashlib.sha256(back.encode()).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            for first, offsets, _ in text_chunks(batch["text"]):
+                part = batch.slice(first, len(offsets) - 1)
+                ids = [pairs.encode(text.as_py() or "") for text in part["text"]]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.ListArray.from_arrays(ends, np.concatenate(ids))], names=["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        rows, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, ids array<int>")
 
 
-def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id, ids, text`` for rows of ``doc_id, ids``. Bytes that are no UTF-8 become U+FFFD."""
+    definition = _definition(encoded.sparkSession, tokenizer)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = BytePairs(definition.value)
+        for batch in batches:
+            texts = [pairs.decode(ids.values.to_numpy()).decode("utf-8", "replace") for ids in batch["ids"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
+                                             names=["doc_id", "ids", "text"])
+
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(rows, f"doc_id {kind}, ids array<int>, text string")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Per document: its number of tokens and digests of its ids and of the text decoded from them."""
-    return encode(corpus.documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return round_trip(corpus.documents(spark, data_dir), tokenizer)
+
+
+def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``; the tokenizer defaults to one in TOKENIZER_DIR."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return decode(encode(docs, path), path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
