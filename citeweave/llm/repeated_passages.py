@@ -8,7 +8,7 @@ groups of a window, the one of the smallest hash is its anchor; equal windows
 have equal anchors and meet in one shard.
 
 1. Anchors are counted over the corpus. A window whose anchor occurs once is
-   unique, and documents of such windows only are finished.
+   unique and goes no further.
 2. Runs of windows with one repeated anchor are segments. Equal segments are
    merged, keeping the first place, so a passage that a third of all documents
    hold is indexed once.
@@ -46,8 +46,6 @@ _STEPS = WINDOW // GROUP           # groups that make up a window, end to end
 _SPAN = WINDOW - GROUP + 1         # groups that start in a window
 _LAST_ID = np.iinfo(np.int64).max
 
-_SEGMENTS = "array<struct<anchor:bigint,digest:bigint,start:int,groups:binary>>"
-
 
 def _anchored(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every window of the rows: its place, its anchor's place, and the group hashes by place."""
@@ -73,43 +71,31 @@ def _block_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate(anchors), return_counts=True)
 
 
-def _digest_words(words: list[bytes]) -> str:
-    return hashlib.sha256(b" ".join(words)).hexdigest()
-
-
 def _find_segments(rows: pa.Table, totals: np.ndarray) -> pa.Table:
-    """Rows without repeated anchors finished; the others with their text and segments."""
+    """The segments of rows with repeated anchors; equal ones of a block carry their groups once."""
     keys = _block_keys(rows)[0]
-    counts, digests, texts, segments = [], [], [], []
-    sent = set()
-    column = rows["text"]
-    for words in word_hashes(column, lower=False):
+    owners, found, sent = [], [], set()
+    for words in word_hashes(rows["text"], lower=False):
         place, anchor, groups = _anchored(words)
         repeated = totals[np.searchsorted(keys, groups[anchor])] > 1
         place, anchor = place[repeated], anchor[repeated]
+        if not len(place):
+            continue
         cuts = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(place) != 1)) + 1
-        begins = place[np.concatenate([[0], cuts])] if len(place) else place
-        stops = place[np.concatenate([cuts - 1, [-1]])] + 1 if len(place) else place
-        at = anchor[np.concatenate([[0], cuts])] if len(place) else anchor
-        owners = np.searchsorted(words.ends, begins, "right") - 1
+        begins, stops = place[np.concatenate([[0], cuts])], place[np.concatenate([cuts - 1, [-1]])] + 1
+        in_row = np.searchsorted(words.ends, begins, "right") - 1
+        owners.append(in_row + words.first)
         short = groups.astype(np.uint32)
-        found: list[list] = [[] for _ in range(words.rows)]
-        for begin, stop, key, row in zip(begins, stops, at, owners, strict=True):
+        for begin, stop, key, start in zip(begins.tolist(), stops.tolist(), groups[anchor[np.concatenate([[0], cuts])]].view(np.int64).tolist(),
+                                           (begins - words.ends[in_row]).tolist(), strict=True):
             content = short[begin:stop + _SPAN - 1].tobytes()
             digest = int.from_bytes(hashlib.blake2b(content, digest_size=8).digest(), "little", signed=True)
-            found[row].append({"anchor": int(groups[key].view(np.int64)), "digest": digest,
-                               "start": int(begin - words.ends[row]), "groups": None if digest in sent else content})
+            found.append((key, digest, start, None if digest in sent else content))
             sent.add(digest)
-        for row in range(words.rows):
-            text = column[words.first + row].as_py() or ""
-            counts.append(int(words.ends[row + 1] - words.ends[row]))
-            digests.append(None if found[row] else _digest_words(text.encode().split()))
-            texts.append(text if found[row] else None)
-            segments.append(found[row] or None)
-    kind = pa.list_(pa.struct([("anchor", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()), ("groups", pa.binary())]))
-    return pa.table({"uid": rows["uid"], "doc_id": rows["doc_id"], "n_words": pa.array(counts, pa.int64()),
-                     "kept_sha256": pa.array(digests, pa.string()), "text": pa.array(texts, pa.large_string()).cast(pa.string()),
-                     "segments": pa.array(segments, kind)})
+    kinds = [("anchor", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()), ("groups", pa.binary())]
+    owner = pa.array(np.concatenate([np.empty(0, np.int64), *owners]), pa.int64())
+    return pa.table({"uid": rows["uid"].take(owner), "doc_id": rows["doc_id"].take(owner)}
+                    | {name: pa.array([f[i] for f in found], kind) for i, (name, kind) in enumerate(kinds)})
 
 
 _RUN = np.dtype([("window", "<i4"), ("start", "<i4"), ("id", "<i8")])
@@ -174,45 +160,43 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _without_covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        removed, digests = [], []
-        for digest, text, parts in zip(*(batch[c].to_pylist() for c in ("kept_sha256", "text", "parts")), strict=True):
-            gone = 0
-            if digest is None:
-                words = text.encode().split()
-                keep = np.ones(len(words), bool)
-                for part in parts or []:
-                    keep[part["begin"]:part["stop"]] = False
-                gone = int(np.count_nonzero(~keep))
-                digest = _digest_words([words[i] for i in np.flatnonzero(keep)] if gone else words)
-            removed.append(gone)
-            digests.append(digest)
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_words"], pa.array(removed, pa.int64()),
+        counts, removed, digests = [], [], []
+        for text, parts in zip(batch["text"], batch["parts"].to_pylist(), strict=True):
+            words = (text.as_py() or "").encode().split()
+            keep = np.ones(len(words), bool)
+            for part in parts or []:
+                keep[part["begin"]:part["stop"]] = False
+            left = [words[i] for i in np.flatnonzero(keep)] if parts else words
+            counts.append(len(words))
+            removed.append(len(words) - len(left))
+            digests.append(hashlib.sha256(b" ".join(left)).hexdigest())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                                           pa.array(digests, pa.string())],
                                          names=["doc_id", "n_words", "n_removed", "kept_sha256"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_sha256`` for every row; the digest is of the words left."""
-    texts = BlockedTexts(docs.select(F.monotonically_increasing_id().alias("uid"), "doc_id", "text"))
+    numbered = docs.select(F.monotonically_increasing_id().alias("uid"), "doc_id", "text")
+    texts = BlockedTexts(numbered)
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = texts.apply(texts.totals(_block_keys), _find_segments,
-                        f"uid long, doc_id {kind}, n_words long, kept_sha256 string, text string, segments {_SEGMENTS}")
+                        f"uid long, doc_id {kind}, anchor long, digest long, start int, groups binary")
     path = output_dir(docs.sparkSession, "passage-segments")
     found.write.parquet(path)
-    rows = docs.sparkSession.read.schema(found.schema).parquet(path)
+    placed = docs.sparkSession.read.schema(found.schema).parquet(path).withColumn(
+        "id", F.coalesce("doc_id", F.lit(_LAST_ID)))
 
-    placed = rows.select("uid", F.coalesce("doc_id", F.lit(_LAST_ID)).alias("id"), F.explode("segments").alias("s"))
-    different = (placed.groupBy(F.col("s.digest").alias("digest"))
-                 .agg(F.min(F.struct("id", "s.start")).alias("at"), F.max("s.groups").alias("groups"),
-                      F.min("s.anchor").alias("anchor")))
+    different = placed.groupBy("digest").agg(
+        F.min(F.struct("id", "start")).alias("at"), F.max("groups").alias("groups"), F.min("anchor").alias("anchor"))
     shards = texts.blocks // 2 + 1
     searched = (different.select("digest", "groups", "at.id", "at.start", F.pmod("anchor", F.lit(shards)).alias("shard"))
                 .groupBy("shard").applyInArrow(_search_shard, "digest long, windows int, runs binary"))
-    covered = (placed.select("uid", "id", "s.start", F.col("s.digest").alias("digest")).join(searched, "digest")
+    covered = (placed.select("uid", "id", "start", "digest").join(searched, "digest")
                .select("uid", "id", "start", "windows", "runs")
                .mapInArrow(_covered, "uid long, begin long, stop long"))
     parts = covered.groupBy("uid").agg(F.collect_list(F.struct("begin", "stop")).alias("parts"))
-    return (rows.drop("segments").join(parts, "uid", "left")
+    return (numbered.join(parts, "uid", "left").select("doc_id", "text", "parts")
             .mapInArrow(_without_covered, f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string"))
 
 
