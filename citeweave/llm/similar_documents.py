@@ -12,8 +12,9 @@ similarity of 0.8 or more; a group is what links reach. No link is missed:
 3. In a candidate group the sets are stored in a prefix tree, most frequent
    shingle first. A query walks the tree, counts an overlap once for all sets
    below a node, and leaves a subtree when what remains can't reach the bound.
-   Sets already in a group are skipped, so a thousand near copies take about
-   one walk, not a thousand times a thousand comparisons.
+   It only heads for sets with one of its rarest shingles that are in no group
+   yet, so a thousand near copies take about one walk, not a thousand times a
+   thousand comparisons.
 
 Equal sets are one from the start. A candidate group that is too large for one
 task is cut into chunks, and every pair of chunks is joined on its own.
@@ -106,31 +107,38 @@ def _describe(rows: pa.Table, totals: np.ndarray) -> pa.Table:
 class PrefixTree:
     """Sets of numbers, each sorted by one global order, stored by their common beginnings."""
 
-    def __init__(self, sets: list[np.ndarray]):
+    def __init__(self, sets: list[np.ndarray], marks: list[np.ndarray]):
         _, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         rank = np.empty(len(counts), np.int64)
         rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
         ranked = np.split(rank[place], np.cumsum([len(s) for s in sets])[:-1])
         ranked = [np.sort(r) for r in ranked]
+        self.member = np.zeros(len(counts), bool)
         self.order = sorted(range(len(sets)), key=lambda i: ranked[i].astype(">u4").tobytes())
         self.sets = [ranked[i] for i in self.order]
         self.sizes = np.array([len(s) for s in self.sets])
         self.alive = np.ones(len(sets), bool)
-        self.member = np.zeros(len(counts) + 1, bool)
+        # Leaves by mark: those of mark m are holders[begins[m]:begins[m + 1]].
+        _, place, counts = np.unique(np.concatenate([marks[i] for i in self.order]), return_inverse=True, return_counts=True)
+        lengths = [len(marks[i]) for i in self.order]
+        self.marks = np.split(place, np.cumsum(lengths)[:-1])
+        self.holders = np.repeat(np.arange(len(sets)), lengths)[np.argsort(place, kind="stable")]
+        self.begins = np.concatenate([[0], np.cumsum(counts)])
         common = np.array([0, *(self._common(a, b) for a, b in pairwise(self.sets))])
-        # A node: its leaves [low, high), its part [begin, end) of their sets, and its children.
-        self.nodes: list[tuple[int, int, int, int, list[int]]] = []
+        # A node: its first leaf, its part [begin, end) of the leaves' sets, its children and their first leaves.
+        self.nodes: list[tuple[int, int, int, list[int], list[int]]] = []
         todo = [(0, len(sets), 0, -1)]
         while todo:
             low, high, begin, parent = todo.pop()
             inner = common[low + 1:high]
             end = int(inner.min()) if len(inner) else len(self.sets[low])
             if parent >= 0:
-                self.nodes[parent][4].append(len(self.nodes))
+                self.nodes[parent][3].append(len(self.nodes))
+                self.nodes[parent][4].append(low)
             if len(inner):
                 cuts = [low, *(np.flatnonzero(inner == end) + low + 1), high]
-                todo += [(int(a), int(b), end, len(self.nodes)) for a, b in pairwise(cuts)]
-            self.nodes.append((low, high, begin, end, []))
+                todo += [(int(a), int(b), end, len(self.nodes)) for a, b in reversed(list(pairwise(cuts)))]
+            self.nodes.append((low, begin, end, [], []))
 
     @staticmethod
     def _common(a: np.ndarray, b: np.ndarray) -> int:
@@ -140,25 +148,30 @@ class PrefixTree:
 
     def take_linked(self, leaf: int) -> list[int]:
         """Leaves linked with ``leaf`` that were not taken before."""
+        wanted = np.zeros(len(self.sets), bool)
+        for mark in self.marks[leaf]:
+            wanted[self.holders[self.begins[mark]:self.begins[mark + 1]]] = True
+        goals = np.flatnonzero(wanted & self.alive)
+        if not len(goals):
+            return []
         query = self.sets[leaf]
         self.member[query] = True
         least = -(-4 * len(query) // 5)
-        found, todo = [], [(0, 0)]
+        found, todo = [], [(0, 0, goals)]
         while todo:
-            node, shared = todo.pop()
-            low, high, begin, end, children = self.nodes[node]
-            if not self.alive[low:high].any():
-                continue
+            node, shared, goals = todo.pop()
+            low, begin, end, children, firsts = self.nodes[node]
+            left = len(query)
             if end > begin:
                 part = self.sets[low][begin:end]
                 shared += int(np.count_nonzero(self.member[part]))
-                left = len(query) - int(np.searchsorted(query, part[-1], "right"))
-            else:
-                left = len(query)
-            if shared + min(left, int(self.sizes[low:high].max()) - end) < least:
+                left -= int(np.searchsorted(query, part[-1], "right"))
+            if shared + min(left, int(self.sizes[goals].max()) - end) < least:
                 continue
             if children:
-                todo += [(child, shared) for child in children]
+                child = np.searchsorted(firsts, goals, "right") - 1
+                cuts = [0, *(np.flatnonzero(np.diff(child)) + 1), len(goals)]
+                todo += [(children[child[a]], shared, goals[a:b]) for a, b in pairwise(cuts)]
             elif _linked(shared, len(query), len(self.sets[low])):
                 self.alive[low] = False
                 found.append(low)
@@ -182,7 +195,8 @@ class PrefixTree:
 def _join_group(table: pa.Table) -> pa.Table:
     """``digest, least``: each set of a candidate group with the least digest that links reach."""
     digests = table["digest"].to_numpy()
-    group = PrefixTree([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]).groups()
+    group = PrefixTree([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()],
+                       [m.values.to_numpy() for m in table["marks"]]).groups()
     _, place = np.unique(group, return_inverse=True)
     least = np.full(place.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, place, digests)
@@ -205,13 +219,13 @@ def group_similar(docs: DataFrame) -> DataFrame:
     nodes = near.select(F.explode(F.array("u", "v")).alias("id")).distinct()
     candidates = connected_components(nodes, near)
 
-    sets = (rows.where("marks is not null").groupBy("digest").agg(F.first("shingles").alias("shingles"))
+    sets = (rows.where("marks is not null").groupBy("digest").agg(F.first("shingles").alias("shingles"), F.first("marks").alias("marks"))
             .join(candidates.withColumnRenamed("id", "digest"), "digest"))
     chunks = F.ceil(F.col("component_size") / CHUNK_SETS)
     own = F.pmod(F.xxhash64("digest"), chunks)
     other = F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1))
     paired = (sets.withColumn("own", own).withColumn("other", other)
-              .select("digest", "shingles", "component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
+              .select("digest", "shingles", "marks", "component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
     links = paired.groupBy("component", "a", "b").applyInArrow(_join_group, "digest long, least long")
     groups = connected_components(nodes, undirected_edges(links, "digest", "least")).select(
         F.col("id").alias("digest"), "component")
