@@ -49,16 +49,17 @@ def _luhn(value: Column) -> Column:
 _LOCAL = "A-Za-z0-9._%+-"
 KINDS = [
     SpanKind("email", rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-             lambda v: F.lit(True)),
+             lambda v: F.lit(True), needs="@"),
     SpanKind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-             lambda v: v.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?:\.|$)){4}$")),
-    SpanKind("card", r"[0-9](?:[\x20-]?[0-9]){13,}+", _luhn),
-    SpanKind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(10, 15)),
+             lambda v: v.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?:\.|$)){4}$"), needs=r"[0-9]\."),
+    SpanKind("card", r"[0-9](?:[\x20-]?[0-9]){13,}+", _luhn, needs=r"[0-9][\x20-]?[0-9]"),
+    SpanKind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(10, 15), needs=r"\+"),
 ]
 
 # Words with a digit or an @, joined over single spaces: what an identifier can look like.
 _ID_WORD = r"[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
-CANDIDATE = SpanKind("", rf"(?<![^\x20\x09-\x0D]){_ID_WORD}(?:\x20{_ID_WORD})*+", lambda v: F.length(v) >= 5)
+CANDIDATE = SpanKind("", rf"(?<![^\x20\x09-\x0D]){_ID_WORD}(?:\x20{_ID_WORD})*+", lambda v: F.length(v) >= 5,
+                     needs="[0-9@]")
 _CONTEXT = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+[\x20\x09-\x0D]*$"
 
 

@@ -21,6 +21,8 @@ by ``clean``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,10 @@ SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 
 
+def _without(text: str, letters: str) -> Column:
+    return reduce(lambda left, letter: F.replace(left, F.lit(letter), F.lit("")), letters, F.col(text))
+
+
 def _with_counts(df: DataFrame) -> DataFrame:
     """Add the counts that a text alone decides; ``body`` must not be null."""
     words = F.filter(F.split("body", SPACE, -1), lambda w: w != "")
@@ -53,20 +59,22 @@ def _with_counts(df: DataFrame) -> DataFrame:
     covered = F.aggregate(
         F.transform("starts", lambda s, i: F.least(F.coalesce(F.get("starts", i + 1) - s, F.lit(WINDOW)), F.lit(WINDOW))),
         F.lit(0).cast("long"), lambda total, n: total + n)
-    return (df.withColumn("word_chars", F.length(F.regexp_replace("body", SPACE, "")).cast("long"))
-            .withColumn("n_symbols", (F.length("body") - F.length(F.translate("body", "#*$%&|<>", ""))).cast("long"))
+    return (df.withColumn("word_chars", F.length(_without("body", " \t\n\x0b\f\r")).cast("long"))
+            .withColumn("n_symbols", (F.length("body") - F.length(_without("body", "#*$%&|<>"))).cast("long"))
             .withColumn("n_dup_lines", (F.size("filled") - F.size(F.array_distinct("filled"))).cast("long"))
             .withColumn("n_repeat_words", covered)
             .drop("words", "filled", "windows", "placed", "starts"))
 
 
 def _lines(text: Column) -> Column:
-    """Each line's place, hash without case, digits and spacing, and number of words; empty lines left out."""
+    """Each line's place, hash without case, digits and outer spacing, and number of words; empty lines left out."""
     def described(line: Column, i: Column) -> Column:
-        plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), SPACE, " "), "[0-9]+", "0"))
-        words = F.when(plain == "", 0).otherwise(F.size(F.split(plain, " ", -1)))
-        return F.struct(i.alias("i"), F.xxhash64(plain).alias("h"), words.alias("words"))
-    return F.filter(F.transform(F.split(text, "\n", -1), described), lambda x: x["words"] > 0)
+        return F.struct(i.alias("i"), F.xxhash64(line).alias("h"),
+                        F.when(line == "", 0).otherwise(F.size(F.split(line, SPACE, -1))).alias("words"))
+    plain = F.lower(text)
+    plain = F.when(text.rlike("[0-9]"), F.regexp_replace(plain, "[0-9]+", "0")).otherwise(plain)
+    lines = F.transform(F.split(plain, "\n", -1), lambda line: F.btrim(line, F.lit(" \t\x0b\f\r")))
+    return F.filter(F.transform(lines, described), lambda x: x["words"] > 0)
 
 
 def judge(docs: DataFrame, host: str = "source", min_words: int = 20, max_repeat_percent: int = 30,

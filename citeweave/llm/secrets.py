@@ -28,9 +28,9 @@ from citeweave.session import materialize
 _ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
            r"([A-Za-z0-9+/_.=-]+)")
 KINDS = [
-    SpanKind("assign", _ASSIGN, lambda v: F.length(F.regexp_extract(v, _ASSIGN, 2)) >= 8),
-    SpanKind("access", r"AKIA[A-Z0-9]++", lambda v: F.length(v) >= 16),
-    SpanKind("hex", r"(?<![0-9a-f])[0-9a-f]{32,}+", lambda v: F.lit(True)),
+    SpanKind("assign", _ASSIGN, lambda v: F.length(F.regexp_extract(v, _ASSIGN, 2)) >= 8, needs="[:=]"),
+    SpanKind("access", r"AKIA[A-Z0-9]++", lambda v: F.length(v) >= 16, needs="AKIA"),
+    SpanKind("hex", r"(?<![0-9a-f])[0-9a-f]{32,}+", lambda v: F.lit(True), needs="[0-9a-f]{8}"),
 ]
 
 
@@ -38,7 +38,7 @@ def _mixed(value: Column) -> Column:
     return value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
 
 
-CANDIDATE = SpanKind("live", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+", _mixed)
+CANDIDATE = SpanKind("live", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+", _mixed, needs="[0-9]")
 
 
 def _secret(value: Column) -> Column:

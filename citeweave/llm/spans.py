@@ -21,10 +21,14 @@ BEFORE = 64
 
 @dataclass(frozen=True)
 class SpanKind:
-    """A kind of span: its name, pattern and the test that a match must pass."""
+    """A kind of span: its name, pattern and the test that a match must pass.
+
+    ``needs`` is a cheap pattern found in every text that has a match.
+    """
     name: str
     pattern: str
     valid: Callable[[Column], Column]
+    needs: str
 
 
 def _placed(gaps: Column, found: Column, kind: str, rank: int) -> Column:
@@ -53,8 +57,9 @@ def with_spans(df: DataFrame, text: str, kinds: list[SpanKind], out: str) -> Dat
     Each kind matches on its own, leftmost and without overlaps; a match that
     fails its test is dropped and not tried again. ``text`` must not be null.
     """
-    found = {f"_found{i}": F.regexp_extract_all(F.col(text), F.lit(k.pattern), F.lit(0))
-             for i, k in enumerate(kinds)}
+    found = {f"_found{i}": F.when(
+                F.col(text).rlike(k.needs), F.regexp_extract_all(F.col(text), F.lit(k.pattern), F.lit(0)))
+             .otherwise(F.array().cast("array<string>")) for i, k in enumerate(kinds)}
     per_kind = [
         F.when(F.size(f"_found{i}") > 0,
                F.filter(_placed(F.split(F.col(text), k.pattern, -1), F.col(f"_found{i}"), k.name, i),
