@@ -119,14 +119,18 @@ def link_costs(graph: Graph, node_cols: list[str], link_cols: list[str]) -> Data
 def assign_parts(items: DataFrame, cost_col: str, key: list[str], budget: int,
                  buckets: int) -> DataFrame:
     """Add ``part`` (1..P, no gaps) so that each part's costs stay under the budget."""
-    stats = items.agg(F.max(cost_col).alias("m"), F.count(F.lit(1)).alias("n")).first()
+    stats = items.agg(F.max(cost_col).alias("m"), F.count(F.lit(1)).alias("n"),
+                      F.count_if(F.col(cost_col).isNull()).alias("unknown")).first()
+    if stats["unknown"]:
+        raise ValueError(f"{stats['unknown']} records have no size; does every link end have a node?")
     max_cost = int(stats["m"] or 0)
     if stats["n"] == 0:
         return items.withColumn("part", F.lit(1).cast("int"))
     if ENVELOPE_BYTES + max_cost > budget:
         raise ValueError(f"A single record of {max_cost} bytes cannot fit a {budget}-byte part")
     capacity = max(budget - ENVELOPE_BYTES - max_cost, 1)
-    b = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+    # Records of one leading key stay together, so an author's links fill few parts.
+    b = F.pmod(F.xxhash64(key[0]), F.lit(buckets)).cast("int")
     bucketed = items.withColumn("_b", b)
     w = Window.partitionBy("_b").orderBy(*key).rowsBetween(Window.unboundedPreceding, 0)
     local = bucketed.withColumn("_incl", F.sum(cost_col).over(w))

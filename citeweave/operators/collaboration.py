@@ -120,6 +120,22 @@ def collaboration_nodes(authorships: DataFrame, links: DataFrame, max_authors: i
     return nodes
 
 
+def prune_dangling(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links whose two ends are both among ``nodes``."""
+    ids = nodes.select("id")
+    return (links.join(ids, links["source"] == ids["id"], "left_semi")
+            .join(ids, links["target"] == ids["id"], "left_semi"))
+
+
+def count_collaborators(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with ``collaborator_count`` taken anew from ``links``."""
+    counts = (link_ends(links).groupBy(F.col("authorid").alias("id"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    return (nodes.join(counts, "id", "left")
+            .withColumn("collaborator_count", F.coalesce("_n", F.lit(0)).cast("bigint"))
+            .select(*nodes.columns))
+
+
 def collaboration_summary(authorships: DataFrame, nodes: DataFrame, links: DataFrame,
                           max_authors: int = 60, min_shared_papers: int = 1,
                           min_author_papers: int = 1) -> DataFrame:

@@ -9,7 +9,7 @@ are scalar aggregates.
 * ``connected_components`` – alternating large-star / small-star rounds
   (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014),
   which converge in O(log^2 n) rounds whatever the graph's diameter.
-* ``pagerank`` – power iteration with dangling mass spread evenly.
+* ``pagerank`` – power iteration; the mass of nodes without out-links is restored at the end.
 * ``bfs_hops`` – frontier expansion for k hops.
 * ``core_numbers`` – h-index updates of neighbour estimates (Montresor et
   al., "Distributed k-Core Decomposition", 2013); the h-index is taken from a
@@ -40,14 +40,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component, component_size``; ``component`` is the smallest id in it.
 
     ``nodes`` has an ``id`` column (isolated nodes form their own component);
     ``edges`` are undirected pairs ``(u, v)``.
     """
     e = _checkpoint(edges.select("u", "v"))
-    for _ in range(max_rounds):
+    while True:
         before = e
         # Large star: connect every larger neighbour of u to u's smallest neighbour.
         both = _both_ways(e)
@@ -82,46 +82,36 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
     """``id, rank`` solving the PageRank equations with weighted links.
 
     Self-loops are dropped; a link repeated m times has weight m. Rank of
-    nodes without out-links is spread evenly over all nodes. Ranks sum to 1.
-    Iterates until the L1 change of the rank vector is below ``tol``. Each
-    round runs one job: the new ranks are cached while one aggregate gives
-    both the change and the next round's dangling mass; every
-    ``checkpoint_every`` rounds the ranks go to reliable storage to cut the
-    lineage.
+    nodes without out-links is spread evenly over all nodes, which only scales
+    the solution: the loop leaves that mass out, and ranks are scaled to sum
+    to 1 at the end. Iterates until the ranks change by less than ``tol`` in
+    sum; if that takes more than ``max_iter`` rounds, it raises an error.
     """
     w = (links.where(F.col(src) != F.col(dst)).groupBy(F.col(src).alias("s"), F.col(dst).alias("d"))
          .agg(F.count(F.lit(1)).cast("double").alias("w")))
     out_w = w.groupBy("s").agg(F.sum("w").alias("_total"))
     edges = _checkpoint(w.join(out_w, "s").select("s", "d", (F.col("w") / F.col("_total")).alias("f")))
-    flagged = (nodes.select("id").distinct()
-               .join(out_w.select(F.col("s").alias("id"), F.lit(False).alias("_has_out")), "id", "left")
-               .select("id", F.col("_has_out").isNull().alias("dangling")))
-    flagged = _checkpoint(flagged)
-    stats = flagged.groupBy().agg(F.count(F.lit(1)), F.count_if("dangling")).first()
-    n, n_dangling = stats[0], stats[1]
+    ids = _checkpoint(nodes.select("id").distinct())
+    n = ids.count()
     if n == 0:
-        return flagged.select("id", F.lit(0.0).alias("rank"))
-    ranks = _checkpoint(flagged.withColumn("rank", F.lit(1.0 / n)))
-    dangling_mass = n_dangling / n
+        return ids.select("id", F.lit(0.0).alias("rank"))
+    start = (1 - damping) / n
+    ranks = ids.withColumn("rank", F.lit(start))
     for i in range(1, max_iter + 1):
         contrib = (edges.join(ranks.select(F.col("id").alias("s"), "rank"), "s")
                    .groupBy(F.col("d").alias("id")).agg(F.sum(F.col("f") * F.col("rank")).alias("_c")))
-        # Each round's plan refers to the previous ranks once, so plans grow
+        # A round's plan refers to the ranks before it once, so plans grow
         # linearly between checkpoints.
-        new = flagged.join(contrib, "id", "left").select(
-            "id", "dangling",
-            (F.lit((1 - damping) / n)
-             + F.lit(damping) * (F.coalesce("_c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"))
+        new = ids.join(contrib, "id", "left").select(
+            "id", (F.lit(start) + damping * F.coalesce("_c", F.lit(0.0))).alias("rank"))
         new = _checkpoint(new) if i % checkpoint_every == 0 else new.cache()
-        change = (new.join(ranks.select("id", F.col("rank").alias("_old")), "id")
-                  .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))),
-                       F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0))).first())
+        total, change = (new.join(ranks.select("id", F.col("rank").alias("_old")), "id")
+                         .agg(F.sum("rank"), F.sum(F.abs(F.col("rank") - F.col("_old")))).first())
         ranks.unpersist()
         ranks = new
-        dangling_mass = change[1] or 0.0
-        if change[0] is None or change[0] < tol:
-            break
-    return ranks.select("id", "rank")
+        if change < tol * total:
+            return ranks.select("id", (F.col("rank") / total).alias("rank"))
+    raise RuntimeError(f"PageRank did not converge in {max_iter} rounds")
 
 
 def bfs_hops(seeds: DataFrame, edges: DataFrame, k: int) -> DataFrame:
@@ -138,11 +128,11 @@ def bfs_hops(seeds: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     return dist.select("id", F.col("hops").cast("int"))
 
 
-def core_numbers(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def core_numbers(edges: DataFrame) -> DataFrame:
     """``id, core`` for every end of an undirected simple graph ``(u, v)``."""
     both = _checkpoint(_both_ways(edges))
     est = _checkpoint(both.groupBy(F.col("u").alias("id")).agg(F.count(F.lit(1)).alias("est")))
-    for _ in range(max_rounds):
+    while True:
         nbr = both.join(est.select(F.col("id").alias("v"), F.col("est").alias("e")), "v")
         hist = nbr.groupBy("u", "e").agg(F.count(F.lit(1)).alias("c"))
         w = Window.partitionBy("u").orderBy(F.desc("e")).rowsBetween(Window.unboundedPreceding, 0)

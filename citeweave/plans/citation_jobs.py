@@ -50,9 +50,14 @@ def citation_graph_full(spark: SparkSession, data_dir: str, spec: CohortSpec = P
                         out_dir: str | None = None) -> DataFrame:
     """Cohort graph 2019-2024 with isolated papers; nodes and links written as two tables."""
     root = out_folder(spark, "citation_graph_full", out_dir)
-    g = cohort_graph(spark, data_dir, spec, 2019, 2024)
-    g.nodes.write.mode("overwrite").parquet(f"{root}/nodes")
-    g.links.write.mode("overwrite").parquet(f"{root}/links")
+    t = Tables(spark, data_dir)
+    nodes = materialize(G.cohort_nodes(t.papers(ordered=True), cohort_ids(t, spec), 2019, 2024))
+    links = G.citation_links(t.paperrefs(), nodes, 2019, 2024).select(*G.LINK_COLS)
+    links.write.mode("overwrite").parquet(f"{root}/links")
+    links = spark.read.schema(links.schema).parquet(f"{root}/links")
+    attributes = [a for a in G.NODE_ATTRS if a != "is_retracted"]
+    (G.with_degrees(nodes, links).select("id", *attributes, *G.DEGREE_COLS)
+     .write.mode("overwrite").parquet(f"{root}/nodes"))
     return spark.read.parquet(f"{root}/nodes")
 
 
@@ -179,7 +184,7 @@ def citation_link_quality(spark: SparkSession, data_dir: str,
     root = out_folder(spark, "citation_link_quality", out_dir)
     issues = G.reference_issues(t.paperrefs(), t.papers())
     issues.write.mode("overwrite").partitionBy("issue").parquet(f"{root}/quarantine")
-    return G.issue_counts(spark.read.parquet(f"{root}/quarantine"))
+    return G.issue_counts(spark.read.schema(issues.schema).parquet(f"{root}/quarantine"))
 
 
 NODE_DOC_COLS = ["id", "year", "citation_count", "reference_count", "patent_count", "doctype",

@@ -108,20 +108,17 @@ def partition_by_year(spark: SparkSession, data_dir: str, spec: CohortSpec = PRO
     path = out_folder(spark, "partition_by_year", out_dir) + "/cohort_extract_by_year"
     extract = C.cohort_papers(t.papers(), cohort_ids(t, spec), start_year)
     write_by_year(extract, path)
-    return (spark.read.parquet(path).groupBy("year")
+    return (spark.read.schema(extract.schema).parquet(path).groupBy("year")
             .agg(F.count(F.lit(1)).alias("row_count")))
 
 
-def write_by_year(rows: DataFrame, path: str, writers_per_year: int = 8) -> str:
+def write_by_year(rows: DataFrame, path: str) -> str:
     """Write rows as Parquet under ``year=`` folders, replacing only the years present.
 
-    Each year is spread over up to ``writers_per_year`` tasks (a hash of the
-    paper id picks one), so a year holding a large share of the rows is not
-    written by a single task, and each year gets a bounded number of files.
+    The rebalance hint spreads a large year over tasks by its size and keeps
+    small years in one file each.
     """
-    salt = F.pmod(F.xxhash64("paperid"), F.lit(writers_per_year)) if "paperid" in rows.columns \
-        else F.lit(0)
-    (rows.repartition("year", salt).write.mode("overwrite")
+    (rows.hint("rebalance", "year").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path))
     return path
 

@@ -24,13 +24,15 @@ from citeweave.sources.tables import Tables
 
 AUTHOR_NODE_COLS = ["id", "name", "paper_count", "collaborator_count", "type"]
 AUTHOR_LINK_COLS = ["source", "target", "weight", "shared_paper_count", "shared_papers", "type"]
+
+
 def author_rank() -> list:
     """Most papers first, then most collaborators, ties by id."""
     return [F.desc("paper_count"), F.desc("collaborator_count"), F.asc("id")]
-# Corpora smaller than this many papers rows get small parts, so that a
-# bundle built from a sample still splits into several parts.
-SMALL_CORPUS_PAPERS = 400_000
-SMALL_PART_BYTES = 65536
+
+
+# A part of this size loads in a browser without a noticeable wait.
+PART_BYTES = 65536
 
 
 @dataclass(frozen=True)
@@ -51,10 +53,20 @@ def authorships(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_C
 
 def author_graph(rows: DataFrame, params: GraphParams = DEFAULT_PARAMS,
                  ordered: bool = False) -> Graph:
-    links = K.collaboration_links(rows, params.max_authors, params.min_shared_papers)
+    """Authors and their links; links to authors below ``min_author_papers`` are left out.
+
+    The links are stored before the nodes are derived from them, so author
+    pairs are generated once.
+    """
+    links = materialize(K.collaboration_links(rows, params.max_authors, params.min_shared_papers))
     nodes = K.collaboration_nodes(rows, links, params.max_authors, params.min_author_papers,
                                   ordered=ordered)
-    return Graph(nodes, links)
+    if params.min_author_papers <= 1:
+        return Graph(nodes, links)
+    nodes = materialize(nodes)
+    links = materialize(K.prune_dangling(links, nodes))
+    nodes = K.count_collaborators(nodes, links)
+    return Graph(nodes.orderBy(*author_rank()) if ordered else nodes, links)
 
 
 def cohort_authorships(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
@@ -81,21 +93,31 @@ def collaboration_links(spark: SparkSession, data_dir: str, spec: CohortSpec = P
 def collaboration_nodes(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
                         params: GraphParams = DEFAULT_PARAMS) -> DataFrame:
     """Linked authors with name, paper count and collaborator count."""
-    return author_graph(authorships(spark, data_dir, spec), params, ordered=True).nodes
+    return author_graph(materialize(authorships(spark, data_dir, spec)), params, ordered=True).nodes
+
+
+def prune_dangling_links(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
+                         params: GraphParams = GraphParams(min_author_papers=2),
+                         out_dir: str | None = None) -> DataFrame:
+    """Links among authors with at least two papers; the authors are written beside them."""
+    root = out_folder(spark, "prune_dangling_links", out_dir)
+    g = author_graph(materialize(authorships(spark, data_dir, spec)), params)
+    g.nodes.write.mode("overwrite").parquet(f"{root}/nodes")
+    return g.links.select(*AUTHOR_LINK_COLS)
 
 
 def collaboration_summary(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
                           params: GraphParams = DEFAULT_PARAMS) -> DataFrame:
     """Build metadata: paper totals around the team cap, node and link totals, thresholds."""
-    rows = authorships(spark, data_dir, spec)
+    rows = materialize(authorships(spark, data_dir, spec))
     g = author_graph(rows, params)
     return K.collaboration_summary(rows, g.nodes, g.links, params.max_authors,
                                    params.min_shared_papers, params.min_author_papers)
 
 
-GRAPH_TITLE = "5-Year Author Collaboration Network"
-GRAPH_DESCRIPTION = ("Authors are nodes. Two authors are connected if they wrote at least one "
-                     "paper together. Huge-author papers are excluded to avoid pair explosion.")
+GRAPH_TITLE = "co-authorship graph"
+GRAPH_DESCRIPTION = ("Who published with whom in the recent cohort. A link's weight is the number of "
+                     "shared papers; papers above the team-size limit make no links.")
 
 
 def collaboration_network_export(spark: SparkSession, data_dir: str,
@@ -124,36 +146,27 @@ def collaboration_network_export(spark: SparkSession, data_dir: str,
 def collaboration_overview(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
                            k: int = 1000, params: GraphParams = DEFAULT_PARAMS) -> DataFrame:
     """The ``k`` leading authors and, per author, links to other overview authors."""
-    ov = B.graph_overview(author_graph(authorships(spark, data_dir, spec), params), k, author_rank())
+    ov = B.graph_overview(author_graph(materialize(authorships(spark, data_dir, spec)), params), k, author_rank())
     deg = K.link_ends(ov.links).groupBy("authorid").agg(F.count(F.lit(1)).alias("overview_degree"))
     return (ov.nodes.join(deg, ov.nodes["id"] == deg["authorid"], "left")
             .select("id", "rank", "paper_count",
                     F.coalesce("overview_degree", F.lit(0)).cast("bigint").alias("overview_degree")))
 
 
-def part_budget(spark: SparkSession, data_dir: str, budget_bytes: int | None) -> int:
-    """The part budget: as given, else 24 MiB, or 64 KiB for a small corpus."""
-    if budget_bytes:
-        return budget_bytes
-    papers = Tables(spark, data_dir).papers().count()
-    return SMALL_PART_BYTES if papers < SMALL_CORPUS_PAPERS else 24 * B.MIB
-
-
 def sharded_links(g: Graph, budget: int, buckets: int) -> DataFrame:
     costed = B.link_costs(g, AUTHOR_NODE_COLS, AUTHOR_LINK_COLS)
     return B.assign_parts(costed, "_cost", ["source", "target"], budget, buckets)
 
 
 def shard_graph(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
-                params: GraphParams = DEFAULT_PARAMS, budget_bytes: int | None = None,
+                params: GraphParams = DEFAULT_PARAMS, budget_bytes: int = PART_BYTES,
                 out_dir: str | None = None) -> DataFrame:
     """Assign every link to a part whose node-link document fits the budget; write the parts."""
     root = out_folder(spark, "shard_graph", out_dir)
-    budget = part_budget(spark, data_dir, budget_bytes)
     rows = materialize(authorships(spark, data_dir, spec))
     g = author_graph(rows, params)
     g = materialized(g)
-    placed = materialize(sharded_links(g, budget, spark.sparkContext.defaultParallelism))
+    placed = materialize(sharded_links(g, budget_bytes, spark.sparkContext.defaultParallelism))
     B.write_documents(B.part_documents(placed), f"{root}/parts")
     placed.select("source", "target", "part").write.mode("overwrite").parquet(f"{root}/assignment")
     return spark.read.parquet(f"{root}/assignment")
@@ -161,29 +174,28 @@ def shard_graph(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_C
 
 def collaboration_bundle(spark: SparkSession, data_dir: str, root: str,
                          spec: CohortSpec = PROJECT_COHORT, params: GraphParams = DEFAULT_PARAMS,
-                         k: int = 1000, budget_bytes: int | None = None) -> DataFrame:
+                         k: int = 1000, budget_bytes: int = PART_BYTES) -> DataFrame:
     """Write overview, parts and manifest of the co-authorship graph under ``root``."""
-    budget = part_budget(spark, data_dir, budget_bytes)
     rows = materialize(authorships(spark, data_dir, spec))
     g = author_graph(rows, params)
     g = materialized(g)
     ov = B.graph_overview(g, k, author_rank())
     B.write_documents(B.graph_document(Graph(ov.nodes.drop("rank"), ov.links),
                                        AUTHOR_NODE_COLS, AUTHOR_LINK_COLS), f"{root}/overview")
-    placed = materialize(sharded_links(g, budget, spark.sparkContext.defaultParallelism))
+    placed = materialize(sharded_links(g, budget_bytes, spark.sparkContext.defaultParallelism))
     B.write_documents(B.part_documents(placed), f"{root}/parts")
     totals = graph_totals(g)
     files = B.written_files(spark, f"{root}/overview", root).withColumn("role", F.lit("overview")) \
         .unionByName(B.written_files(spark, f"{root}/parts", root).withColumn("role", F.lit("part")))
     write_manifest(files.select("file", "role", "nodes", "links", "bytes"), totals, root,
-                   "author_collaboration_network", budget)
+                   "author_collaboration_network", budget_bytes)
     return spark.read.parquet(f"{root}/manifest_files")
 
 
 def collaboration_graph_bundle(spark: SparkSession, data_dir: str,
                                spec: CohortSpec = PROJECT_COHORT,
                                params: GraphParams = DEFAULT_PARAMS, k: int = 1000,
-                               budget_bytes: int | None = None,
+                               budget_bytes: int = PART_BYTES,
                                out_dir: str | None = None) -> DataFrame:
     """Write the co-authorship bundle; one row per part with its link count."""
     root = out_folder(spark, "collaboration_graph_bundle", out_dir)
@@ -195,7 +207,7 @@ def collaboration_graph_bundle(spark: SparkSession, data_dir: str,
 
 def graph_manifest(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
                    params: GraphParams = DEFAULT_PARAMS, k: int = 1000,
-                   budget_bytes: int | None = None, out_dir: str | None = None) -> DataFrame:
+                   budget_bytes: int = PART_BYTES, out_dir: str | None = None) -> DataFrame:
     """Per-file counts of a written co-authorship bundle (overview and parts)."""
     root = out_folder(spark, "graph_manifest", out_dir)
     return collaboration_bundle(spark, data_dir, root, spec, params, k, budget_bytes)

@@ -116,22 +116,18 @@ def author_productivity(spark: SparkSession, data_dir: str, large_team: int = 10
         .alias("coauthor_count"))
 
 
-def approx_authors_per_year(spark: SparkSession, data_dir: str, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct authors per publication year (HyperLogLog, 1% error).
+def approx_authors_per_year(spark: SparkSession, data_dir: str, log_entries: int = 16) -> DataFrame:
+    """Estimated distinct authors per publication year, from one theta sketch for each year.
 
-    Years whose estimate is under ``exact_below`` are counted exactly, so small
-    counts are never off; those years hold few rows by construction.
+    A sketch keeps up to ``2 ** log_entries`` hashes: exact up to that many
+    authors, within about half a percent beyond.
     """
     t = Tables(spark, data_dir)
     years = _first_papers(t).where(F.col("year").isNotNull()).select("paperid", "year")
     rows = (t.author_papers().where(F.col("authorid").isNotNull()).select("paperid", "authorid")
             .join(years, "paperid"))
-    est = rows.groupBy("year").agg(F.approx_count_distinct("authorid", 0.01).alias("_est"))
-    small = F.broadcast(est.where(F.col("_est") < exact_below).select("year"))
-    exact = (rows.join(small, "year", "left_semi").groupBy("year")
-             .agg(F.count_distinct("authorid").alias("_exact")))
-    return (est.join(exact, "year", "left")
-            .select("year", F.coalesce("_exact", "_est").cast("bigint").alias("authors")))
+    return rows.groupBy("year").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("authorid", log_entries)).cast("bigint").alias("authors"))
 
 
 def approx_citation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,17 +158,16 @@ def field_rollup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Papers per top-level field and year, with sub-field tags rolled up to their parent.
 
     A paper tagged with a field and with some of its sub-fields counts once for
-    that top-level field. The field list is a fixed reference list (a few
-    hundred rows), so the tag-to-parent lookup is broadcast.
+    that top-level field.
     """
     t = Tables(spark, data_dir)
     catalog = t.field_catalog()
     parents = catalog.select("fieldid", F.coalesce("parent_fieldid", "fieldid").alias("top"))
-    tops = (t.paperfields().join(F.broadcast(parents), "fieldid")
+    tops = (t.paperfields().join(parents, "fieldid")
             .select("paperid", F.col("top").alias("fieldid")).distinct())
     years = _first_papers(t).where(F.col("year").isNotNull()).select("paperid", "year")
     counts = tops.join(years, "paperid").groupBy("fieldid", "year").agg(
         F.count(F.lit(1)).alias("paper_count"))
     names = catalog.select("fieldid", F.col("display_name").alias("field_name"))
-    return counts.join(F.broadcast(names), "fieldid", "left").select(
+    return counts.join(names, "fieldid", "left").select(
         "fieldid", "field_name", "year", "paper_count")

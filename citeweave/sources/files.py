@@ -196,4 +196,6 @@ def convert_format(spark: SparkSession, src: str, dst: str, schema: StructType |
     if kind == "parquet":
         df.write.mode("overwrite").parquet(dst)
         return dst
+    if kind == "json_array":
+        return write_json_array(df, dst, df.columns[:1])
     raise ValueError(f"Unsupported destination type: {kind}")

@@ -176,7 +176,7 @@ def stream_cohort_extract(spark: SparkSession, data_dir: str, source: str | None
     extract = C.cohort_papers(stream, cohort, start_year)
     run_available(extract, f"{root}/checkpoint",
                   sink=lambda w: w.format("parquet").partitionBy("year").option("path", f"{root}/extract"))
-    return spark.read.parquet(f"{root}/extract").select(*C.EXTRACT_COLUMNS)
+    return spark.read.schema(extract.schema).parquet(f"{root}/extract").select(*C.EXTRACT_COLUMNS)
 
 
 # -- co-authorship links with the team cap ------------------------------------------------

@@ -46,6 +46,7 @@ JOBS = {
     "cohort_authorships": collaboration_jobs.cohort_authorships,
     "team_sizes": collaboration_jobs.team_sizes,
     "collaboration_links": collaboration_jobs.collaboration_links,
+    "prune_dangling_links": collaboration_jobs.prune_dangling_links,
     "collaboration_nodes": collaboration_jobs.collaboration_nodes,
     "collaboration_summary": collaboration_jobs.collaboration_summary,
     "collaboration_network_export": collaboration_jobs.collaboration_network_export,
