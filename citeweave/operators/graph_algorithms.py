@@ -40,6 +40,12 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
+def _edge_state(edges: DataFrame) -> tuple:
+    """Count and checksums of distinct edges; two rounds with equal ones have the same edges."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")),
+                           F.bit_xor(F.xxhash64("v", F.lit(1), "u"))).first())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component, component_size``; ``component`` is the smallest id in it.
 
@@ -47,8 +53,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``edges`` are undirected pairs ``(u, v)``.
     """
     e = _checkpoint(edges.select("u", "v"))
+    state = _edge_state(e)
     while True:
-        before = e
         # Large star: connect every larger neighbour of u to u's smallest neighbour.
         both = _both_ways(e)
         m = both.groupBy("u").agg(F.min("v").alias("_m"))
@@ -63,10 +69,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         small = (smaller.join(m, "u").select(F.col("v").alias("u"), "m")
                  .unionByName(m.select("u", "m")))
         e = _checkpoint(undirected_edges(small.select("u", F.col("m").alias("v")), "u", "v"))
-        changed = (e.withColumn("_new", F.lit(True))
-                   .join(before.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
-                   .where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count())
-        if changed == 0:
+        before, state = state, _edge_state(e)
+        if state == before:
             break
     labels = _both_ways(e).groupBy("u").agg(F.min("v").alias("_m"))
     labels = labels.select(F.col("u").alias("id"), F.least("u", "_m").alias("component"))
