@@ -38,7 +38,7 @@ from citeweave.llm import corpus
 from citeweave.llm.corpus_counts import BlockedTexts
 from citeweave.llm.hashing import shingles, word_hashes
 from citeweave.operators.graph_algorithms import connected_components, undirected_edges
-from citeweave.session import output_dir
+from citeweave.session import materialize, output_dir
 
 SHINGLE = 5
 CHUNK_SETS = 4096
@@ -217,7 +217,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
     ends = marks.groupBy("mark").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
     near = undirected_edges(marks.join(ends.where("low < high"), "mark"), "digest", "low")
     nodes = near.select(F.explode(F.array("u", "v")).alias("id")).distinct()
-    candidates = connected_components(nodes, near)
+    candidates = materialize(connected_components(nodes, near))
 
     sets = (rows.where("marks is not null").groupBy("digest").agg(F.first("shingles").alias("shingles"), F.first("marks").alias("marks"))
             .join(candidates.withColumnRenamed("id", "digest"), "digest"))
@@ -227,8 +227,11 @@ def group_similar(docs: DataFrame) -> DataFrame:
     paired = (sets.withColumn("own", own).withColumn("other", other)
               .select("digest", "shingles", "marks", "component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
     links = paired.groupBy("component", "a", "b").applyInArrow(_join_group, "digest long, least long")
-    groups = connected_components(nodes, undirected_edges(links, "digest", "least")).select(
-        F.col("id").alias("digest"), "component")
+    groups = links.withColumnRenamed("least", "component")
+    if not candidates.where(F.col("component_size") > CHUNK_SETS).isEmpty():
+        # Sets in several chunks have a link for each; chain them.
+        groups = connected_components(nodes, undirected_edges(links, "digest", "least")).select(
+            F.col("id").alias("digest"), "component")
 
     least = (rows.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("least_id"))
              .join(groups, "digest", "left").withColumn("component", F.coalesce("component", "digest")))
