@@ -7,6 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from citeweave.functions.numeric import parse_whole
 from citeweave.operators import graph_algorithms as A
 from citeweave.plans import citation_jobs, cohort_jobs, collaboration_jobs, extract_jobs
 from citeweave.plans.common import CohortSpec
@@ -55,3 +56,10 @@ def test_unfinished_pagerank_is_an_error(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)], "source long, target long")
     with pytest.raises(RuntimeError, match="converge"):
         A.pagerank(spark.range(21), links, max_iter=3)
+
+
+def test_whole_numbers_keep_their_digits(spark):
+    texts = {"9007199254740993": 9007199254740993, " 12.99 ": 12, "-3.9": -3, "1e3": 1000, ".5": 0, "+7": 7, "x": None,
+             "99999999999999999999": None, "": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_whole("t").alias("n")).collect()
+    assert {r.t: r.n for r in rows} == texts
