@@ -34,7 +34,7 @@ def institution_papers(spark: SparkSession, data_dir: str, spec: CohortSpec = PR
     t = Tables(spark, data_dir)
     path = out_folder(spark, "institution_papers", out_dir) + "/institution_paper_ids"
     io.write_csv(C.institution_papers(t.paa(), institution_id(t, spec)), path)
-    return io.read_csv(spark, path, StructType([StructField("paperid", LongType())]))
+    return io.read_csv(spark, path, StructType([StructField("paperid", LongType())]), line_breaks=False)
 
 
 def field_cohort(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
@@ -43,7 +43,7 @@ def field_cohort(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_
     t = Tables(spark, data_dir)
     path = out_folder(spark, "field_cohort", out_dir) + "/cohort_paper_ids"
     io.write_csv(cohort_ids(t, spec), path)
-    return io.read_csv(spark, path, StructType([StructField("paperid", LongType())]))
+    return io.read_csv(spark, path, StructType([StructField("paperid", LongType())]), line_breaks=False)
 
 
 def cohort_papers(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,

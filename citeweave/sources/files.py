@@ -46,15 +46,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
+             line_breaks: bool = True) -> DataFrame:
     """Read CSV written with a header.
 
     With ``schema`` the columns are bound by header name and cast to the
     declared types; without it every column stays text. Types are never
     inferred. Only empty unquoted fields read as null.
+
+    A file whose fields may hold line breaks is read by one task. Pass
+    ``line_breaks=False`` where none can, and large files are split.
     """
     raw = (spark.read.option("header", "true").option("inferSchema", "false")
-           .option("multiLine", "true").option("quote", '"').option("escape", '"')
+           .option("multiLine", line_breaks).option("quote", '"').option("escape", '"')
            .option("nullValue", "").option("emptyValue", EMPTY_MARK)
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .option("mode", "FAILFAST").csv(path))

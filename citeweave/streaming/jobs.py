@@ -11,6 +11,7 @@ stops; the same code runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
@@ -26,16 +27,18 @@ from citeweave.sources.tables import SCHEMAS, Tables, table_path
 from citeweave.streaming.changelog import ChangeLog
 
 
-def stream_path(spark: SparkSession, path: str) -> str:
+def stream_path(spark: SparkSession, path: str, schema: StructType) -> str:
     """The path to watch: a folder as is, a single file through a glob matching only it.
 
     The file source watches folders; a one-character class on the last letter
     keeps the pattern exact. Whether the path is a file is read from the batch
-    reader's file listing (no data is read).
+    reader's file listing (no data is read). A missing path is taken as a folder.
     """
     try:
-        files = spark.read.parquet(path).inputFiles()
-    except Exception:
+        files = spark.read.schema(schema).parquet(path).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return path
     bare = path.rstrip("/").split(":", 1)[-1].lstrip("/")
     if len(files) == 1 and files[0].split(":", 1)[-1].lstrip("/") == bare:
@@ -46,7 +49,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
 def table_stream(spark: SparkSession, path: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """A file stream of table ``name`` at ``path`` (a folder or file of Parquet)."""
     return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(stream_path(spark, path)))
+            .parquet(stream_path(spark, path, SCHEMAS[name])))
 
 
 def run_available(stream: DataFrame, checkpoint: str, on_batch=None, sink=None) -> None:
@@ -110,7 +113,7 @@ def stream_papers_per_year(spark: SparkSession, data_dir: str, source: str | Non
     firsts = ChangeLog(spark, f"{root}/first_rows", FIRST_ROW, ["key"])
     counts = ChangeLog(spark, f"{root}/year_counts", YEAR_COUNT, ["year"])
     stream = table_stream(spark, source or table_path(data_dir, "extract_rows"), "extract_rows",
-                          files_per_batch).withWatermark("loaded_at", "5 days")
+                          files_per_batch)
     run_available(stream, f"{root}/checkpoint", papers_per_year_batch(firsts, counts))
     return counts.latest()
 

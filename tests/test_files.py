@@ -115,3 +115,33 @@ def test_dashboard_embeds_a_supplied_global_histogram_unchanged(spark, odd_dir,
     assert set(parsed) == {"title", "description", "timeline", "patentHistogramByYear",
                            "globalPatentHistogram"}
     assert [c["year"] for c in parsed["timeline"]] == sorted(c["year"] for c in parsed["timeline"])
+
+
+def test_dashboard_takes_a_supplied_timeline(spark, odd_dir, out_dir):
+    from citeweave.plans import extract_jobs
+    supplied = spark.createDataFrame([(2001, 7), (1999, 3)], "year int, paper_count bigint")
+    path = io.write_json_array(supplied, f"{out_dir}/timeline", ["year"])
+    doc = extract_jobs.dashboard_by_year(spark, odd_dir, timeline=path, out_dir=out_dir).first()
+    assert [tuple(r) for r in doc["timeline"]] == [(1999, 3), (2001, 7)]
+    assert doc["patentHistogramByYear"]
+
+
+def test_csv_without_line_breaks_is_split(spark, out_dir):
+    ids = spark.range(20_000).withColumnRenamed("id", "paperid")
+    path = io.write_csv(ids, f"{out_dir}/ids.csv", single_file=True)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "32768")
+    try:
+        back = io.read_csv(spark, path, ids.schema, line_breaks=False)
+        assert back.rdd.getNumPartitions() > 1
+        assert back.distinct().count() == back.count() == 20_000
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_table_converted_to_a_json_array_loads_again(spark, out_dir):
+    rows = spark.createDataFrame([(2, "b"), (1, None)], "k bigint, v string")
+    rows.write.parquet(f"{out_dir}/rows.parquet")
+    path = io.convert_format(spark, f"{out_dir}/rows.parquet", f"{out_dir}/rows.json")
+    assert sorted(io.load_table(spark, path, rows.schema).collect()) == [(1, None), (2, "b")]

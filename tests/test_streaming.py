@@ -122,3 +122,12 @@ def test_change_log_snapshots_keep_the_same_answer(spark, run_dir):
     want = {0: 6, 2: 5, **{10 + b: b for b in range(7) if b != 4}}
     assert got == want
     assert {r["k"]: r["v"] for r in log.latest(4).collect()} == {0: 3, 1: 1, 2: 2, 10: 0, 11: 1, 12: 2, 13: 3}
+
+
+def test_watched_path_of_a_file_a_folder_and_nothing(spark, run_dir):
+    df = spark.range(3)
+    df.coalesce(1).write.parquet(f"{run_dir}/folder")
+    file = glob.glob(f"{run_dir}/folder/*.parquet")[0]
+    assert S.stream_path(spark, file, df.schema) == f"{file[:-1]}[t]"
+    assert S.stream_path(spark, f"{run_dir}/folder", df.schema) == f"{run_dir}/folder"
+    assert S.stream_path(spark, f"{run_dir}/missing", df.schema) == f"{run_dir}/missing"
