@@ -22,13 +22,13 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +39,7 @@ from citeweave.llm.hashing import text_chunks
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _INNER_SPACE = regex.compile(r"\s \s")
 REMEMBERED_WORDS = 400_000
+DECODED_TOKENS = 1 << 16
 
 
 def _byte_letters() -> dict[str, int]:
@@ -176,54 +177,67 @@ class BytePairs:
         return np.frombuffer(b"".join(pieces), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(self._gather(ids[i:i + DECODED_TOKENS]) for i in range(0, len(ids), DECODED_TOKENS))
+
+    def _gather(self, ids: np.ndarray) -> bytes:
         lengths = self.lengths[ids]
         ends = np.cumsum(lengths)
-        if not len(ends):
-            return b""
         return self.letters[np.repeat(self.offsets[ids] - ends + lengths, lengths) + np.arange(ends[-1])].tobytes()
 
 
-def _definition(spark: SparkSession, tokenizer: str) -> Broadcast:
+@lru_cache(maxsize=1)
+def _vocabulary(definition: str) -> BytePairs:
+    """The vocabulary of this worker, which keeps it from task to task."""
+    return BytePairs(definition)
+
+
+def _encoded(pairs: BytePairs, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, offsets, _ in text_chunks(batch["text"]):
+            part = batch.slice(first, len(offsets) - 1)
+            ids = [pairs.encode(text.as_py() or "") for text in part["text"]]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], pa.ListArray.from_arrays(ends, np.concatenate(ids))], names=["doc_id", "ids"])
+
+
+def _decoded(pairs: BytePairs, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [pairs.decode(ids.values.to_numpy()).decode("utf-8", "replace") for ids in batch["ids"]]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
+                                         names=["doc_id", "ids", "text"])
+
+
+def _apply(rows: DataFrame, tokenizer: str, columns: str,
+           step: Callable[[BytePairs, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """Run ``step`` on every batch of ``rows``; returns ``doc_id`` and ``columns``.
+
+    The driver reads the tokenizer file and sends its text to the executors.
+    """
     with open(tokenizer, encoding="utf-8") as f:
-        return spark.sparkContext.broadcast(f.read())
+        definition = rows.sparkSession.sparkContext.broadcast(f.read())
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(lambda batches: step(_vocabulary(definition.value), batches), f"doc_id {kind}, {columns}")
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id, ids`` for every row of ``docs``.
 
-    ``tokenizer`` is the path of a byte-level tokenizer file that the driver
-    can read; its text is sent to the executors. A special token's name in a
-    text becomes that token.
+    ``tokenizer`` is the path of a byte-level tokenizer file. A special token's
+    name in a text becomes that token.
     """
-    definition = _definition(docs.sparkSession, tokenizer)
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(definition.value)
-        for batch in batches:
-            for first, offsets, _ in text_chunks(batch["text"]):
-                part = batch.slice(first, len(offsets) - 1)
-                ids = [pairs.encode(text.as_py() or "") for text in part["text"]]
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.ListArray.from_arrays(ends, np.concatenate(ids))], names=["doc_id", "ids"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, ids array<int>")
+    return _apply(docs.select("doc_id", "text"), tokenizer, "ids array<int>", _encoded)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id, ids, text`` for rows of ``doc_id, ids``. Bytes that are no UTF-8 become U+FFFD."""
-    definition = _definition(encoded.sparkSession, tokenizer)
+    return _apply(encoded.select("doc_id", "ids"), tokenizer, "ids array<int>, text string", _decoded)
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(definition.value)
-        for batch in batches:
-            texts = [pairs.decode(ids.values.to_numpy()).decode("utf-8", "replace") for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
-                                             names=["doc_id", "ids", "text"])
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(rows, f"doc_id {kind}, ids array<int>, text string")
+def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """What ``decode`` returns for ``encode``, with one worker for both, so that each core holds one vocabulary."""
+    return _apply(docs.select("doc_id", "text"), tokenizer, "ids array<int>, text string",
+                  lambda pairs, batches: _decoded(pairs, _encoded(pairs, batches)))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -234,7 +248,7 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str | None
 def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256``; the tokenizer defaults to one in TOKENIZER_DIR."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return decode(encode(docs, path), path).select(
+    return encode_and_decode(docs, path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
