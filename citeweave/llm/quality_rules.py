@@ -5,10 +5,12 @@ corpus-wide rule finds boilerplate: each line is normalised and hashed, and
 the distinct documents that hold it are counted for each host. Lines above
 the limit are removed, and a document left with too few words is rejected.
 
-Copies of one document must not make its lines look like boilerplate. A
-document is therefore told apart by its other lines: near copies share the
-smallest hash among them, unrelated documents with the same licence line do
-not. A line counts as shared only if most of its documents differ elsewhere.
+Copies of one document must not make its lines look like boilerplate. Equal
+documents therefore count once, and a document counts only if it has lines of
+its own; the smallest hash among them tells it from others. An edited line of a
+near copy is not its own: some of the four-word groups at its ends still stand
+in many documents. As an edit can change all groups of a short line, own lines
+must have more than eight words together.
 
 Everything is a column expression, an aggregate or a join; texts stay in the
 tasks that read them, except in ``clean``, which returns them. Rows are summed
@@ -31,6 +33,7 @@ from citeweave.session import materialize
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
+GROUP = 4
 
 
 def _without(text: str, letters: str) -> Column:
@@ -67,14 +70,40 @@ def _with_counts(df: DataFrame) -> DataFrame:
 
 
 def _lines(text: Column) -> Column:
-    """Each line's place, hash without case, digits and outer spacing, and number of words; empty lines left out."""
-    def described(line: Column, i: Column) -> Column:
-        return F.struct(i.alias("i"), F.xxhash64(line).alias("h"),
-                        F.when(line == "", 0).otherwise(F.size(F.split(line, SPACE, -1))).alias("words"))
+    """Each line's place, hash without case, digits and outer spacing, number of words, and hashes of the word
+    groups at its ends; empty lines left out."""
+    def parted(line: Column, i: Column) -> Column:
+        return F.struct(i.alias("i"), F.xxhash64(line).alias("h"), F.split(line, SPACE, -1).alias("w"))
+
+    def described(x: Column) -> Column:
+        last = F.size(x["w"]) - GROUP + 1
+        starts = F.array(F.lit(1), F.least(F.lit(GROUP + 1), last), last - GROUP, last)
+        groups = F.transform(starts, lambda at: F.xxhash64(F.slice(x["w"], F.greatest(at, F.lit(1)), GROUP)))
+        return F.struct(x["i"].alias("i"), x["h"].alias("h"), F.size(x["w"]).alias("words"),
+                        F.array_distinct(groups).alias("groups"))
     plain = F.lower(text)
     plain = F.when(text.rlike("[0-9]"), F.regexp_replace(plain, "[0-9]+", "0")).otherwise(plain)
     lines = F.transform(F.split(plain, "\n", -1), lambda line: F.btrim(line, F.lit(" \t\x0b\f\r")))
-    return F.filter(F.transform(lines, described), lambda x: x["words"] > 0)
+    return F.transform(F.filter(F.transform(lines, parted), lambda x: x["w"][0] != ""), described)
+
+
+def _boilerplate(rows: DataFrame, max_documents: int) -> DataFrame:
+    """``_host, _h``: the lines that more than ``max_documents`` different documents of a host hold."""
+    once = materialize(rows.select(F.xxhash64("host", F.transform("lines", lambda x: x["h"])).alias("doc"), "host", "lines")
+                       .dropDuplicates(["doc"]))
+    groups = once.select("doc", "host", F.explode(F.array_distinct(F.flatten("lines.groups"))).alias("g"))
+    common = (groups.groupBy("host", "g").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents)
+              .select(F.col("host").alias("_host"), F.col("g").alias("_g")))
+    shared = (groups.join(common, (F.col("g") == F.col("_g")) & F.col("host").eqNullSafe(F.col("_host")))
+              .groupBy("doc").agg(F.collect_list("g").alias("shared")))
+    own = F.filter("lines", lambda x: ~F.arrays_overlap(x["groups"], "shared"))
+    others = F.filter("lines", lambda x: F.arrays_overlap(x["groups"], "shared"))
+    return (once.join(shared, "doc").select("host", own.alias("own"), others.alias("others"))
+            .where(F.aggregate("own", F.lit(0), lambda n, x: n + x["words"]) > 2 * GROUP)
+            .select("host", F.array_min("own.h").alias("own"), F.explode(F.array_distinct("others.h")).alias("h"))
+            .groupBy("host", "h").agg(F.count_distinct("own").alias("different"))
+            .where(F.col("different") > max_documents)
+            .select(F.col("host").alias("_host"), F.col("h").alias("_h")))
 
 
 def judge(docs: DataFrame, host: str = "source", min_words: int = 20, max_repeat_percent: int = 30,
@@ -88,14 +117,7 @@ def judge(docs: DataFrame, host: str = "source", min_words: int = 20, max_repeat
     counted = _with_counts(texts.withColumn("lines", _lines(F.col("body")))).drop("body")
     rows = materialize(counted.select(F.monotonically_increasing_id().alias("uid"), "*"))
 
-    hashes = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["h"])))
-    held = (rows.select("host", hashes.alias("hs")).select("host", F.explode("hs").alias("h"), F.slice("hs", 1, 2).alias("low"))
-            .select("host", "h", F.when(F.col("h") == F.col("low")[0], F.get("low", F.lit(1)))
-                    .otherwise(F.col("low")[0]).alias("other")))
-    frequent = (held.groupBy("host", "h", "other").agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("host", "h").agg(F.count("other").alias("different"), F.sum("n").alias("documents"))
-                .where((F.col("different") > max_documents) & (2 * F.col("different") > F.col("documents")))
-                .select(F.col("host").alias("_host"), F.col("h").alias("_h")))
+    frequent = _boilerplate(rows, max_documents)
     removed = (rows.select("uid", "host", F.explode("lines").alias("x"))
                .join(frequent, (F.col("x.h") == F.col("_h")) & F.col("host").eqNullSafe(F.col("_host")))
                .groupBy("uid").agg(F.sum("x.words").alias("removed_words"), F.collect_list("x.i").alias("removed")))
