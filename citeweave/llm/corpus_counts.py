@@ -9,7 +9,8 @@ block asked in. Only then do texts move, once, to meet their block's totals.
 
 A key is sent at most once by each block, however many documents hold it, so
 no key is hot. Blocks are runs of rows in a scan's partition. A job that reads
-the same files twice in one session gets the same blocks, also after a retry.
+the same files twice in one session gets the same blocks, also after a retry
+or with other executors, as the number of splits is kept.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.session import output_dir
+from citeweave.session import keep_file_splits, output_dir
 
 BLOCK_BYTES = 8 << 20
 _ROWS = 33  # monotonically_increasing_id has the partition above this bit, the row below
@@ -34,6 +35,7 @@ class BlockedTexts:
     """``docs`` (with a ``text`` column) cut into blocks, and the means to count their keys."""
 
     def __init__(self, docs: DataFrame):
+        keep_file_splits(docs.sparkSession)
         total, rows = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count(F.lit(1))).first()
         self.blocks = total // BLOCK_BYTES + 1
         each = max(1, rows // self.blocks)

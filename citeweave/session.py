@@ -75,6 +75,18 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/citeweave-out/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def keep_file_splits(spark: SparkSession) -> None:
+    """Have all later scans of the same files in this session split them alike.
+
+    Spark sizes splits by the cores registered at the moment, so row ids would
+    shift between two scans when an executor is lost or joins.
+    """
+    name = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(name, None) is None:
+        cores = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+        spark.conf.set(name, cores or str(spark.sparkContext.defaultParallelism))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Store ``df`` in the shared checkpoint folder and continue from the stored copy.
 
