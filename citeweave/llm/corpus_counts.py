@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.session import keep_file_splits, output_dir
@@ -83,17 +83,15 @@ class BlockedTexts:
         totals.write.parquet(path)
         return totals.sparkSession.read.schema(totals.schema).parquet(path)
 
-    def apply(self, totals: DataFrame, use: Callable[[pa.Table, np.ndarray], pa.Table], schema: str,
-              blocks: Column | None = None) -> DataFrame:
-        """``use(rows, totals of the block's keys in order)`` for each block, or for those where ``blocks`` holds."""
+    def apply(self, totals: DataFrame, use: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
+        """``use(rows, totals of the block's keys in order)`` for each block."""
         def meet(rows: pa.Table, answers: pa.Table) -> pa.Table:
             order = np.argsort(answers["part"].to_numpy())
             packed = answers["totals"].to_pylist()
             return use(rows, np.frombuffer(b"".join([packed[i] for i in order]), np.uint64))
 
-        chosen = F.lit(True) if blocks is None else blocks
-        answers = totals.select("block", "part", "totals").where(chosen)
-        return (self.rows.where(chosen).groupBy("block").cogroup(answers.groupBy("block"))
+        answers = totals.select("block", "part", "totals")
+        return (self.rows.groupBy("block").cogroup(answers.groupBy("block"))
                 .applyInArrow(meet, schema))
 
 

@@ -7,8 +7,8 @@ first word was seen, so there is one set of mixture weights for each bucket of
 context frequency. The weights maximise the likelihood of held-out counts: a
 training document is scored with its own words deleted from all counts, and
 expectation-maximisation runs on a histogram of the estimates' ratios. The
-histogram covers the training documents of one block in ten. Its grid is fixed,
-so what the driver gets doesn't grow with the corpus.
+histogram covers all training documents. Its grid is fixed, so what the driver
+gets doesn't grow with the corpus.
 
 Counts are of the whole training part and grow with it; they stay in Spark
 (see ``corpus_counts``).
@@ -110,9 +110,7 @@ def learn_weights(texts: BlockedTexts, totals: DataFrame, n_tokens: int, n_disti
         cells, n = np.unique(cells, axis=1, return_counts=True)
         return pa.table({"bucket": cells[0], "pair": cells[1], "single": cells[2], "n": n})
 
-    first = totals.agg(F.min("block")).first()[0]
-    some = (F.pmod(F.xxhash64("block"), F.lit(10)) == 0) | (F.col("block") == F.lit(first))
-    cells = (texts.apply(totals, histogram, "bucket long, pair long, single long, n long", blocks=some)
+    cells = (texts.apply(totals, histogram, "bucket long, pair long, single long, n long")
              .groupBy("bucket", "pair", "single").agg(F.sum("n").alias("n")).toArrow())
     bucket, n = cells["bucket"].to_numpy(), cells["n"].to_numpy().astype(float)
     ratios = np.stack([np.where(s > 0, 2.0 ** ((s - 1000) / GRID), 0) for s in
