@@ -3,9 +3,9 @@
 Three fixed formats are always reported: assignments to a password-like name,
 access key ids and long hexadecimal strings. Beyond them, any long string of
 mixed letters and digits is a candidate. What such a string is shows in who
-holds it: an example from a manual turns up with many owners, a live
-credential with one. Candidates are aggregated over the whole corpus by hash;
-those held by few owners become further spans of kind ``live``, and fixed
+holds it: an example from a manual turns up with many owners or in many
+repositories of one owner, a live credential in few places. Candidates are
+aggregated over the whole corpus by hash; those held by few become further spans of kind ``live``, and fixed
 spans get a verdict by the same counts.
 
 Only hashes and offsets are shuffled, never texts, and distinct owners are
@@ -48,10 +48,11 @@ def _secret(value: Column) -> Column:
 
 
 def find(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
-         max_owners: int = 2) -> DataFrame:
+         max_owners: int = 2, max_repositories: int = 10) -> DataFrame:
     """``doc_id, base, all_spans, n_example``: spans by format, all spans, copied examples among the first.
 
-    A secret is an example if more than ``max_owners`` owners hold it.
+    A secret is an example if more than ``max_owners`` owners or more than
+    ``max_repositories`` repositories hold it.
     """
     texts = docs.select("doc_id", F.col(repository).alias("repository"), F.col(owner).alias("owner"),
                         F.coalesce("text", F.lit("")).alias("body"))
@@ -68,7 +69,7 @@ def find(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
                .agg(F.count_distinct("repository").alias("repositories"))
                .groupBy("secret").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")))
     judged = (held.select("uid", "s.*").join(holders, "secret")
-              .withColumn("example", F.col("owners") > max_owners)
+              .withColumn("example", (F.col("owners") > max_owners) | (F.col("repositories") > max_repositories))
               .where((F.col("kind") != "live") | ~F.col("example"))
               .groupBy("uid").agg(F.array_sort(F.collect_list(F.struct(
                   "start", "rank", "end", "kind", "example"))).alias("all_spans")))
