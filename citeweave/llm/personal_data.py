@@ -2,11 +2,13 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers have formats
 that a pattern and a check can name. They seed a bootstrapped search for
-identifiers in other formats (a customer number, a spelled-out address): the
-two words before each seed are a lexical pattern, patterns and instances form
-a graph, and a few rounds pass scores over it. A pattern is as good as the
-share of its instances that are personal data of one kind; an unknown string
-is as likely to be of that kind as the patterns that introduce it say.
+identifiers in other formats (a customer number, a phone number without a
+plus): the two words before each seed are a lexical pattern, in which other
+words with digits and the text's start have a sign of their own. Patterns and
+instances form a graph, and a few rounds pass scores over it. A pattern is as
+good as the share of its instances that are personal data of one kind; an
+unknown string is as likely to be of that kind as the patterns that introduce
+it say.
 Strings of high score become further spans of the pattern's kind.
 
 Everything is a column expression, an aggregate or a join. Texts are read once
@@ -60,7 +62,7 @@ KINDS = [
 _ID_WORD = r"[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
 CANDIDATE = SpanKind("", rf"(?<![^\x20\x09-\x0D]){_ID_WORD}(?:\x20{_ID_WORD})*+", lambda v: F.length(v) >= 5,
                      needs="[0-9@]")
-_CONTEXT = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+[\x20\x09-\x0D]*$"
+_CONTEXT = r"(?:(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]++[\x20\x09-\x0D]++)?[^\x20\x09-\x0D]++$"
 
 
 def _known_kind(value: Column) -> Column:
@@ -76,7 +78,7 @@ def extract(docs: DataFrame) -> DataFrame:
         F.xxhash64(F.lower(w["value"])).alias("instance"),
         F.regexp_extract(F.lower(w["before"]), _CONTEXT, 0).alias("pattern")))
     return found.select(F.monotonically_increasing_id().alias("uid"), "key_id", "key_text", "base",
-                        F.filter(words, lambda w: w["pattern"] != "").alias("words"))
+                        words.alias("words"))
 
 
 def score_graph(words: DataFrame, rounds: int, min_support: int, min_score: float) -> DataFrame:

@@ -4,7 +4,8 @@ Spark returns the matched strings of a pattern but not where they are. The
 gaps between matches (the text split by the same pattern) supply the missing
 lengths, so positions are running sums of gap and match lengths. All offsets
 are code points, the end is exclusive. Each span also carries its string and
-the characters just before it.
+the characters before it up to the last word, in which ``#`` stands for each earlier match
+and ``^ ^`` for the text's start.
 """
 
 from __future__ import annotations
@@ -32,15 +33,16 @@ class SpanKind:
 
 
 def _placed(gaps: Column, found: Column, kind: str, rank: int) -> Column:
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    first = F.struct(F.lit(0).alias("at"), F.lit("^ ^ ").alias("tail"), F.array().cast(SPANS).alias("spans"))
 
     def step(acc: Column, pair: Column) -> Column:
         start = acc["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
+        before = F.right(F.rtrim(F.concat(acc["tail"], pair["gap"]), F.lit(" \t\n\x0b\f\r")), F.lit(BEFORE))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                         F.lit(kind).alias("kind"), pair["value"].alias("value"),
-                        F.right(pair["gap"], F.lit(BEFORE)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
+                        before.alias("before"))
+        return F.struct(end.alias("at"), F.concat(before, F.lit(" # ")).alias("tail"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
     pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)),
                        lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
