@@ -66,7 +66,9 @@ _CONTEXT = r"(?:(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]++[\x20\x09-\x0D]++)?[^\x20
 
 
 def _known_kind(value: Column) -> Column:
-    return F.coalesce(*[F.when(F.regexp_extract(value, k.pattern, 0) != "", F.lit(k.name)) for k in KINDS])
+    """The kind whose format and test a part of ``value`` meets; strings that fail the test are unknown."""
+    return F.coalesce(*[F.when(F.exists(F.regexp_extract_all(value, F.lit(k.pattern), F.lit(0)), k.valid), F.lit(k.name))
+                        for k in KINDS])
 
 
 def extract(docs: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ corpus-wide rule finds boilerplate: each line is normalised and hashed, and
 the distinct documents that hold it are counted for each host. Lines above
 the limit are removed, and a document left with too few words is rejected.
 
-Copies of one document must not make its lines look like boilerplate. Equal
-documents therefore count once, and a document counts only if it has lines of
-its own; the smallest hash among them tells it from others. An edited line of a
-near copy is not its own: some of the four-word groups at its ends still stand
-in many documents. As an edit can change all groups of a short line, own lines
-must have more than eight words together.
+Copies of one document must not make its lines look like boilerplate. Documents
+with equal lines count as one. Edited copies are told from different documents
+by their other lines: an edited line still starts or ends like a line that many
+documents hold, a line of another document does not. So a line is boilerplate
+if more than ``max_documents`` documents hold it that differ in such lines of
+their own. Only documents with a frequent line are compared in this way.
 
 Everything is a column expression, an aggregate or a join; texts stay in the
 tasks that read them, except in ``clean``, which returns them. Rows are summed
@@ -33,7 +33,7 @@ from citeweave.session import materialize
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
-GROUP = 4
+END_WORDS = 4
 
 
 def _without(text: str, letters: str) -> Column:
@@ -70,40 +70,54 @@ def _with_counts(df: DataFrame) -> DataFrame:
 
 
 def _lines(text: Column) -> Column:
-    """Each line's place, hash without case, digits and outer spacing, number of words, and hashes of the word
-    groups at its ends; empty lines left out."""
+    """Each line's place, hash without case, digits and outer spacing, number of words, and hashes of its start and
+    end; empty lines left out."""
+    plain = F.lower(text)
+    plain = F.when(text.rlike("[0-9]"), F.regexp_replace(plain, "[0-9]+", "0")).otherwise(plain)
+
     def parted(line: Column, i: Column) -> Column:
-        return F.struct(i.alias("i"), F.xxhash64(line).alias("h"), F.split(line, SPACE, -1).alias("w"))
+        words = F.split(F.btrim(line, F.lit(" \t\x0b\f\r")), SPACE, -1)
+        return F.struct(i.alias("i"), words.alias("w"))
 
     def described(x: Column) -> Column:
-        last = F.size(x["w"]) - GROUP + 1
-        starts = F.array(F.lit(1), F.least(F.lit(GROUP + 1), last), last - GROUP, last)
-        groups = F.transform(starts, lambda at: F.xxhash64(F.slice(x["w"], F.greatest(at, F.lit(1)), GROUP)))
-        return F.struct(x["i"].alias("i"), x["h"].alias("h"), F.size(x["w"]).alias("words"),
-                        F.array_distinct(groups).alias("groups"))
-    plain = F.lower(text)
-    plain = F.when(text.rlike("[0-9]"), F.regexp_replace(plain, "[0-9]+", "0")).otherwise(plain)
-    lines = F.transform(F.split(plain, "\n", -1), lambda line: F.btrim(line, F.lit(" \t\x0b\f\r")))
-    return F.transform(F.filter(F.transform(lines, parted), lambda x: x["w"][0] != ""), described)
+        words = F.size(x["w"])
+        end = F.greatest(F.lit(1), F.least(F.lit(END_WORDS), F.floor(words / 2).cast("int")))
+        # Starts and ends of short lines are alike only in lines of the same length.
+        length = F.when(words < 2 * END_WORDS, words).otherwise(0)
+        return F.struct(x["i"].alias("i"), F.xxhash64(x["w"]).alias("h"), words.alias("words"),
+                        F.xxhash64(length, F.slice(x["w"], F.lit(1), end)).alias("start"),
+                        F.xxhash64(length, F.slice(x["w"], words - end + 1, end), F.lit(1)).alias("end"))
+
+    lines = F.transform(F.split(plain, "\n", -1), parted)
+    return F.transform(F.filter(lines, lambda x: x["w"][0] != ""), described)
+
+
+def _more_than(limit: int, rows: DataFrame, key: str) -> DataFrame:
+    """``_host, _key``: the values of ``key`` that more than ``limit`` rows of a host have."""
+    return (rows.groupBy("host", key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit)
+            .select(F.col("host").alias("_host"), F.col(key).alias("_key")))
+
+
+def _same(key: str) -> Column:
+    return (F.col(key) == F.col("_key")) & F.col("host").eqNullSafe(F.col("_host"))
 
 
 def _boilerplate(rows: DataFrame, max_documents: int) -> DataFrame:
-    """``_host, _h``: the lines that more than ``max_documents`` different documents of a host hold."""
-    once = materialize(rows.select(F.xxhash64("host", F.transform("lines", lambda x: x["h"])).alias("doc"), "host", "lines")
-                       .dropDuplicates(["doc"]))
-    groups = once.select("doc", "host", F.explode(F.array_distinct(F.flatten("lines.groups"))).alias("g"))
-    common = (groups.groupBy("host", "g").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents)
-              .select(F.col("host").alias("_host"), F.col("g").alias("_g")))
-    shared = (groups.join(common, (F.col("g") == F.col("_g")) & F.col("host").eqNullSafe(F.col("_host")))
-              .groupBy("doc").agg(F.collect_list("g").alias("shared")))
-    own = F.filter("lines", lambda x: ~F.arrays_overlap(x["groups"], "shared"))
-    others = F.filter("lines", lambda x: F.arrays_overlap(x["groups"], "shared"))
-    return (once.join(shared, "doc").select("host", own.alias("own"), others.alias("others"))
-            .where(F.aggregate("own", F.lit(0), lambda n, x: n + x["words"]) > 2 * GROUP)
-            .select("host", F.array_min("own.h").alias("own"), F.explode(F.array_distinct("others.h")).alias("h"))
-            .groupBy("host", "h").agg(F.count_distinct("own").alias("different"))
-            .where(F.col("different") > max_documents)
-            .select(F.col("host").alias("_host"), F.col("h").alias("_h")))
+    """``_host, _key``: the lines that more than ``max_documents`` different documents of a host hold."""
+    different = (rows.select("host", F.xxhash64("host", F.transform("lines", lambda x: x["h"])).alias("doc"), "lines")
+                 .dropDuplicates(["doc"]))
+    lines = different.select("doc", "host", F.explode(F.array_distinct(F.transform("lines", lambda x: x["h"]))).alias("h"))
+    frequent = materialize(_more_than(max_documents, lines, "h"))
+    holders = lines.join(frequent, _same("h"), "left_semi").select("doc").distinct()
+    held = materialize(different.join(holders, "doc", "left_semi").select("doc", "host", F.explode("lines").alias("x"))
+                       .select("doc", "host", "x.h", "x.start", "x.end").distinct())
+
+    parts = held.select("doc", "host", "h", F.explode(F.array("start", "end")).alias("part"))
+    common = _more_than(max_documents, parts.select("doc", "host", "part").distinct(), "part")
+    own = (parts.join(common, _same("part"), "left").groupBy("doc", "host", "h").agg(F.count("_key").alias("n"))
+           .where("n = 0").groupBy("doc").agg(F.min("h").alias("own")))
+    documents = held.join(frequent, _same("h"), "left_semi").join(own, "doc").select("host", "h", "own").distinct()
+    return _more_than(max_documents, documents, "h")
 
 
 def judge(docs: DataFrame, host: str = "source", min_words: int = 20, max_repeat_percent: int = 30,
@@ -111,7 +125,7 @@ def judge(docs: DataFrame, host: str = "source", min_words: int = 20, max_repeat
     """One row per document: its counts, ``base_failed``, ``kept`` and the places of its ``removed`` lines.
 
     A line is removed if more than ``max_documents`` different documents of
-    its host hold it. ``kept`` needs ``min_words`` words outside such lines.
+    its host hold it; a document without a line of its own is no different one. ``kept`` needs ``min_words`` words outside such lines.
     """
     texts = docs.select(*corpus.row_key(), F.col(host).alias("host"), F.coalesce("text", F.lit("")).alias("body"))
     counted = _with_counts(texts.withColumn("lines", _lines(F.col("body")))).drop("body")
@@ -119,7 +133,7 @@ def judge(docs: DataFrame, host: str = "source", min_words: int = 20, max_repeat
 
     frequent = _boilerplate(rows, max_documents)
     removed = (rows.select("uid", "host", F.explode("lines").alias("x"))
-               .join(frequent, (F.col("x.h") == F.col("_h")) & F.col("host").eqNullSafe(F.col("_host")))
+               .join(frequent, (F.col("x.h") == F.col("_key")) & F.col("host").eqNullSafe(F.col("_host")))
                .groupBy("uid").agg(F.sum("x.words").alias("removed_words"), F.collect_list("x.i").alias("removed")))
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))

@@ -17,7 +17,7 @@ similarity of 0.8 or more; a group is what links reach. No link is missed:
    thousand comparisons.
 
 Equal sets are one from the start. A candidate group that is too large for one
-task is cut into chunks, and every pair of chunks is joined on its own.
+task is cut into pieces.
 
 Null texts, empty texts and texts of white space have no shingles and are
 linked with nothing. Fewer than five words are one shingle. Rows that share an
@@ -37,11 +37,10 @@ from pyspark.sql import functions as F
 from citeweave.llm import corpus
 from citeweave.llm.corpus_counts import BlockedTexts
 from citeweave.llm.hashing import shingles, word_hashes
-from citeweave.operators.graph_algorithms import connected_components, undirected_edges
-from citeweave.session import materialize, output_dir
+from citeweave.llm.linked_groups import components, link_within, name_documents
+from citeweave.session import output_dir
 
 SHINGLE = 5
-CHUNK_SETS = 4096
 
 
 def _linked(shared: int, size: int, other: int) -> bool:
@@ -213,32 +212,15 @@ def group_similar(docs: DataFrame) -> DataFrame:
     described.write.parquet(path)
     rows = docs.sparkSession.read.schema(described.schema).parquet(path)
 
+    sets = (rows.where("marks is not null").groupBy("digest")
+            .agg(F.first("shingles").alias("shingles"), F.first("marks").alias("marks"), F.first("size").alias("size")))
     marks = rows.where("marks is not null").select("digest", F.explode("marks").alias("mark"))
     ends = marks.groupBy("mark").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
-    near = undirected_edges(marks.join(ends.where("low < high"), "mark"), "digest", "low")
-    nodes = near.select(F.explode(F.array("u", "v")).alias("id")).distinct()
-    candidates = materialize(connected_components(nodes, near))
-
-    sets = (rows.where("marks is not null").groupBy("digest").agg(F.first("shingles").alias("shingles"), F.first("marks").alias("marks"))
-            .join(candidates.withColumnRenamed("id", "digest"), "digest"))
-    chunks = F.ceil(F.col("component_size") / CHUNK_SETS)
-    own = F.pmod(F.xxhash64("digest"), chunks)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1))
-    paired = (sets.withColumn("own", own).withColumn("other", other)
-              .select("digest", "shingles", "marks", "component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
-    links = paired.groupBy("component", "a", "b").applyInArrow(_join_group, "digest long, least long")
-    groups = links.withColumnRenamed("least", "component")
-    if not candidates.where(F.col("component_size") > CHUNK_SETS).isEmpty():
-        # Sets in several chunks have a link for each; chain them.
-        groups = connected_components(nodes, undirected_edges(links, "digest", "least")).select(
-            F.col("id").alias("digest"), "component")
-
-    least = (rows.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("least_id"))
-             .join(groups, "digest", "left").withColumn("component", F.coalesce("component", "digest")))
-    named = least.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    by_digest = least.join(named, "component").select("digest", "component_id")
-    return rows.select("doc_id", "size", "digest").join(by_digest, "digest", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    near = marks.join(ends.where("low < high"), "mark").select(F.col("digest").alias("u"), F.col("low").alias("v"))
+    groups = components(near).withColumnsRenamed({"id": "digest", "component": "group"}).join(
+        sets.select("digest", (F.col("size") * 8).alias("bytes")), "digest")
+    linked = link_within(groups, lambda places: places.join(sets.select("digest", "shingles", "marks"), "digest"), _join_group)
+    return name_documents(rows, linked)
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
