@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pytest
@@ -33,7 +34,10 @@ def test_bundle_and_manifest_agree_and_fit(spark, small_dir):
 def test_nothing_to_report(spark, small_dir, out_dir):
     """A clean reference table has no issues, and a cohort without late papers no years."""
     data = f"{out_dir}/clean"
-    shutil.copytree(small_dir, data, ignore=shutil.ignore_patterns("paperrefs.parquet"))
+    os.makedirs(data)
+    for table in os.listdir(small_dir):
+        if table != "paperrefs.parquet":
+            shutil.copyfile(f"{small_dir}/{table}", f"{data}/{table}")
     spark.read.parquet(f"{small_dir}/paperrefs.parquet").limit(0).write.parquet(f"{data}/paperrefs.parquet")
     counts = citation_jobs.citation_link_quality(spark, data).collect()
     assert len(counts) == 7 and not any(v for row in counts for v in row if isinstance(v, int))
