@@ -1,8 +1,8 @@
 """Graph-analysis jobs on the cohort citation graph and the co-authorship graph.
 
 Alternative overview rankings (PageRank), groupings (connected components),
-progressive expansion (k-hop neighbourhoods of the most cited papers) and the
-dense centre of the co-authorship graph (core numbers).
+progressive expansion (k-hop neighbourhoods of the most cited papers), the
+dense centre of the co-authorship graph (core numbers) and its clusters.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.operators import collaboration as K
 from citeweave.operators import graph_algorithms as A
+from citeweave.operators.clusters import modularity_clusters
 from citeweave.plans.citation_jobs import cohort_graph, seed_ids
-from citeweave.plans.collaboration_jobs import DEFAULT_PARAMS, GraphParams, authorships
-from citeweave.plans.common import PROJECT_COHORT, CohortSpec
+from citeweave.plans.collaboration_jobs import DEFAULT_PARAMS, GraphParams, authorships, collaboration_links
+from citeweave.plans.common import PROJECT_COHORT, CohortSpec, out_folder
 
 
 def citation_pagerank(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
@@ -59,3 +60,18 @@ def collaboration_core_numbers(spark: SparkSession, data_dir: str,
                                params: GraphParams = DEFAULT_PARAMS) -> DataFrame:
     """Core number of every author in the co-authorship graph."""
     return A.core_numbers(_collaboration_edges(spark, data_dir, spec, params))
+
+
+def collaboration_clusters(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
+                           params: GraphParams = DEFAULT_PARAMS, out_dir: str | None = None) -> DataFrame:
+    """The cluster of every author in the co-authorship graph.
+
+    Written with the network of clusters, which a viewer shows first and opens by zooming in.
+    """
+    root = out_folder(spark, "collaboration_clusters", out_dir)
+    nodes, network = modularity_clusters(collaboration_links(spark, data_dir, spec, params))
+    nodes.write.mode("overwrite").parquet(f"{root}/authors")
+    authors = spark.read.schema(nodes.schema).parquet(f"{root}/authors")
+    authors.select("cluster", "cluster_size").distinct().write.mode("overwrite").parquet(f"{root}/clusters")
+    network.write.mode("overwrite").parquet(f"{root}/cluster_links")
+    return authors

@@ -58,6 +58,12 @@ EXTRACT_ROWS = _schema(
     ("Cited_By_Count", StringType()), ("Reference_Count", StringType()),
     ("Citation_Count", StringType()), ("Patent_Count", StringType()))
 
+PAPER_TITLES = _schema(("paperid", LongType()), ("title", StringType()))
+
+UNRESOLVED_AFFILIATIONS = _schema(
+    ("paperid", LongType()), ("authorid", LongType()), ("author_sequence_number", IntegerType()),
+    ("original_affiliation", StringType()))
+
 SCHEMAS: dict[str, StructType] = {
     "papers": PAPERS,
     "paperrefs": PAPERREFS,
@@ -67,6 +73,8 @@ SCHEMAS: dict[str, StructType] = {
     "affiliations": AFFILIATIONS,
     "field_catalog": FIELD_CATALOG,
     "extract_rows": EXTRACT_ROWS,
+    "paper_titles": PAPER_TITLES,
+    "unresolved_affiliations": UNRESOLVED_AFFILIATIONS,
 }
 
 
@@ -120,3 +128,9 @@ class Tables:
 
     def extract_rows(self) -> DataFrame:
         return self("extract_rows")
+
+    def paper_titles(self) -> DataFrame:
+        return self("paper_titles")
+
+    def unresolved_affiliations(self) -> DataFrame:
+        return self("unresolved_affiliations")

@@ -14,7 +14,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["papers", "paperrefs", "paper_author_affiliation", "author_papers", "paperfields",
-          "affiliations", "field_catalog", "extract_rows"]
+          "affiliations", "field_catalog", "extract_rows", "paper_titles", "unresolved_affiliations"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

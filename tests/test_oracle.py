@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from citeweave.plans import (citation_jobs, cohort_jobs, collaboration_jobs, corpus_jobs,
-                             extract_jobs, graph_jobs, io_jobs, sql)
+                             extract_jobs, graph_jobs, io_jobs, sql, work_jobs)
 from citeweave.streaming import jobs as stream_jobs
 from tests.oracle import diff, duck, rows_of_spark, rows_of_sql
 
@@ -69,6 +69,10 @@ JOBS = {
     "author_yearly_activity": collaboration_jobs.author_yearly_activity,
     "write_json_records": io_jobs.write_json_records,
     "convert_format": io_jobs.convert_format,
+    "related_papers": work_jobs.related_papers,
+    "disruption_index": work_jobs.disruption_index,
+    "affiliation_text_match": work_jobs.affiliation_text_match,
+    "merge_paper_versions": work_jobs.merge_paper_versions,
     "stream_papers_per_year": stream_jobs.stream_papers_per_year,
     "stream_citation_degrees": stream_jobs.stream_citation_degrees,
     "stream_cohort_extract": stream_jobs.stream_cohort_extract,
@@ -95,3 +99,12 @@ def test_coauthor_counts_are_exact_for_any_large_team_threshold(spark, data_root
     got = rows_of_spark(corpus_jobs.author_productivity(spark, data_dir, large_team=large_team))
     want = rows_of_sql(duck(data_dir), sql.load("author_productivity"))
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("few", [1, 3, 20])
+@pytest.mark.parametrize("name", ["related_papers", "disruption_index"])
+def test_shared_references_are_exact_for_any_limit_of_classics(spark, data_root, name, few):
+    data_dir = f"{data_root}/odd"
+    got = rows_of_spark(JOBS[name](spark, data_dir, few=few))
+    want = rows_of_sql(duck(data_dir), sql.load(name))
+    assert got == want, diff(got, want)
