@@ -85,6 +85,12 @@ def citation_graph(papers_ordered: DataFrame, paperrefs: DataFrame, cohort: Data
     """
     nodes = cohort_nodes(papers_ordered, cohort, start_year, end_year)
     links = citation_links(paperrefs, nodes, start_year, end_year)
+    return connected_graph(nodes, links, keep_isolated, with_retraction)
+
+
+def connected_graph(nodes: DataFrame, links: DataFrame, keep_isolated: bool = True,
+                    with_retraction: bool = False) -> Graph:
+    """The graph of ``cohort_nodes`` and the ``citation_links`` among them; see ``citation_graph``."""
     nodes = with_degrees(nodes, links)
     if not keep_isolated:
         nodes = nodes.where(F.col("total_degree") > 0)

@@ -33,6 +33,19 @@ def materialized(graph: Graph) -> Graph:
     return Graph(materialize(graph.nodes), materialize(graph.links))
 
 
+def stored_graph(spark: SparkSession, data_dir: str, spec: CohortSpec, start_year: int = 2019, end_year: int = 2024,
+                 keep_isolated: bool = True, with_retraction: bool = False) -> Graph:
+    """``cohort_graph`` with both tables stored; papers and references are read once.
+
+    Nodes are stored before the links among them, and links before the degrees that they give.
+    """
+    t = Tables(spark, data_dir)
+    nodes = materialize(G.cohort_nodes(t.papers(ordered=True), cohort_ids(t, spec), start_year, end_year))
+    links = materialize(G.citation_links(t.paperrefs(), nodes, start_year, end_year))
+    graph = G.connected_graph(nodes, links, keep_isolated, with_retraction)
+    return Graph(materialize(graph.nodes), graph.links)
+
+
 def citation_links(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
                    start_year: int = 2019, end_year: int = 2024) -> DataFrame:
     """Citation links inside the cohort for the year range (repeats and self-citations kept)."""
@@ -69,9 +82,8 @@ def citation_graph_connected(spark: SparkSession, data_dir: str,
     Writes node and link CSVs and one node-link JSON document.
     """
     root = out_folder(spark, "citation_graph_connected", out_dir)
-    g = cohort_graph(spark, data_dir, spec, 2016, 2025, keep_isolated=False,
+    g = stored_graph(spark, data_dir, spec, 2016, 2025, keep_isolated=False,
                      with_retraction=True)
-    g = materialized(g)
     io.write_csv(g.nodes, f"{root}/nodes_csv")
     io.write_csv(g.links, f"{root}/links_csv")
     B.write_node_link(g.nodes, g.links, f"{root}/network_json")
@@ -87,8 +99,7 @@ def citation_network_export(spark: SparkSession, data_dir: str,
     Returns record counts read back from the two CSV outputs.
     """
     root = out_folder(spark, "citation_network_export", out_dir)
-    g = cohort_graph(spark, data_dir, spec, 2019, 2024)
-    g = materialized(g)
+    g = stored_graph(spark, data_dir, spec)
     io.write_csv(g.nodes, f"{root}/nodes")
     io.write_csv(g.links, f"{root}/links")
     B.write_node_link(g.nodes, g.links, f"{root}/network_json")
@@ -113,7 +124,7 @@ def citation_overview(spark: SparkSession, data_dir: str, spec: CohortSpec = PRO
     node with its rank and in-degree inside the overview.
     """
     root = out_folder(spark, "citation_overview", out_dir)
-    g = cohort_graph(spark, data_dir, spec, 2019, 2024)
+    g = stored_graph(spark, data_dir, spec)
     ov = B.graph_overview(g, k, citation_rank())
     ov = materialized(ov)
     B.write_node_link(ov.nodes.drop("rank"), ov.links, f"{root}/overview", partitions=1)
@@ -131,8 +142,7 @@ def split_isolated(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJEC
                    out_dir: str | None = None) -> DataFrame:
     """Mark each node of the 2019-2024 graph isolated or not; write isolated nodes apart."""
     root = out_folder(spark, "split_isolated", out_dir)
-    g = cohort_graph(spark, data_dir, spec, 2019, 2024)
-    g = materialized(g)
+    g = stored_graph(spark, data_dir, spec)
     g.nodes.where(F.col("total_degree") == 0).write.mode("overwrite") \
         .parquet(f"{root}/isolated_nodes")
     flags = G.split_isolated(g)
@@ -202,9 +212,8 @@ def citation_graph_bundle(spark: SparkSession, data_dir: str, spec: CohortSpec =
     and a manifest document with totals and per-file counts.
     """
     root = out_folder(spark, "citation_graph_bundle", out_dir)
-    g = cohort_graph(spark, data_dir, spec, 2019, 2024)
+    g = stored_graph(spark, data_dir, spec)
     buckets = spark.sparkContext.defaultParallelism
-    g = materialized(g)
     ov = B.graph_overview(g, k, citation_rank())
     B.write_documents(B.graph_document(ov, NODE_DOC_COLS, LINK_DOC_COLS), f"{root}/overview")
     linked = Graph(g.nodes.where(F.col("total_degree") > 0), g.links)

@@ -50,3 +50,11 @@ def test_node_ids_are_computed_once_for_both_link_ends(spark, small_dir):
     df = citation_jobs.citation_links(spark, small_dir)
     df.collect()
     assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_graph_reads_the_references_once(spark, small_dir, monkeypatch):
+    plans, store = [], citation_jobs.materialize
+    monkeypatch.setattr(citation_jobs, "materialize", lambda df: plans.append(plan_text(df)) or store(df))
+    graph = citation_jobs.stored_graph(spark, small_dir, PROJECT_COHORT)
+    read = "\n".join([*plans, plan_text(graph.nodes), plan_text(graph.links)])
+    assert read.count("ReadSchema: struct<citing_paperid") == 1
