@@ -20,6 +20,9 @@ ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,57 +37,70 @@ _PAIR = np.uint64(0xD6E8FEB86659FD93)
 _ONE = np.uint64(1)
 BUCKETS = 48          # by the binary logarithm of the context's count
 GRID = 4              # steps of the histogram for each doubling of a ratio
+_STEPS = 1 << 12      # more than any ratio's step
 LEAST_UNIFORM = 1e-6
 FOLDS = 10
 
 
-def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the tokens and of their pairs with the token before, and where each row's begin.
+class Tokens(NamedTuple):
+    """Tokens of a run of rows: row ``i`` has those from ``starts[i]`` to ``starts[i + 1]``.
 
     Every row ends with an end token, which is also what comes before the
-    first word of a row. Token keys are even, pair keys odd.
+    first word of a row. Token keys are even, those of pairs with the token
+    before are odd. ``keys`` are the distinct ones; ``place`` finds each
+    token's, then each pair's.
     """
-    hashes, lengths = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for words in word_hashes(texts, lower=True):
-        hashes.append(np.insert(words.hashes, words.ends[1:], _END))
-        lengths.append(np.diff(words.ends) + 1)
-    tokens = np.concatenate(hashes) & ~_ONE
-    before = np.concatenate([[_END], tokens[:-1]]).astype(np.uint64)
-    return tokens, mix(before * _PAIR + tokens) | _ONE, np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
+    first: int
+    starts: np.ndarray
+    keys: np.ndarray
+    place: np.ndarray
 
 
-def _block_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    tokens, pairs, starts = _tokens(rows["text"])
-    train = np.repeat(rows["fold"].to_numpy() != 0, np.diff(starts))
-    keys, place = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)
-    return keys, np.bincount(place, weights=np.concatenate([train, train]), minlength=len(keys))
+def _runs(rows: pa.Table) -> Iterator[Tokens]:
+    for words in word_hashes(rows["text"], lower=True):
+        tokens = np.insert(words.hashes, words.ends[1:], _END) & ~_ONE
+        before = np.concatenate([[_END], tokens[:-1]]).astype(np.uint64)
+        keys, place = np.unique(np.concatenate([tokens, mix(before * _PAIR + tokens) | _ONE]), return_inverse=True)
+        yield Tokens(words.first, words.ends + np.arange(len(words.ends)), keys, place.astype(np.int32))
 
 
-def _counts(rows: pa.Table, totals: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Training counts of each token, its pair and its context, and where rows begin."""
-    tokens, pairs, starts = _tokens(rows["text"])
-    _, place = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)
-    found = totals[place].astype(np.float64)
-    single, pair = found[:len(tokens)], found[len(tokens):]
-    ends = np.uint64(_END) & ~_ONE
-    end_count = single[np.flatnonzero(tokens == ends)[0]]
-    context = np.concatenate([[end_count], single[:-1]])
-    return single, pair, context, starts
+def _in_training(rows: pa.Table, run: Tokens) -> np.ndarray:
+    folds = rows["fold"].to_numpy()[run.first:run.first + len(run.starts) - 1]
+    return np.repeat(folds != 0, np.diff(run.starts))
 
 
-def _own_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _block_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    found, counts = [], []
+    for run in _runs(rows):
+        found.append(run.keys)
+        counts.append(np.bincount(run.place, weights=np.tile(_in_training(rows, run), 2), minlength=len(run.keys)))
+    keys, place = np.unique(np.concatenate(found), return_inverse=True)
+    return keys, np.bincount(place, weights=np.concatenate(counts))
+
+
+def _counts(rows: pa.Table, totals: np.ndarray) -> Iterator[tuple[Tokens, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each run of rows, the training counts of each token, its pair and its context."""
+    runs = list(_runs(rows))
+    keys = np.unique(np.concatenate([run.keys for run in runs]))
+    for run in runs:
+        found = totals[np.searchsorted(keys, run.keys)].astype(np.float64)[run.place]
+        single, pair = np.split(found, 2)
+        end_count = single[run.starts[1] - 1]
+        yield run, single, pair, np.concatenate([[end_count], single[:-1]])
+
+
+def _own_counts(run: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """How often a token, its pair and its context occur in their own row."""
-    tokens, pairs, starts = _tokens(rows["text"])
-    salt = mix(np.repeat(np.arange(len(starts) - 1, dtype=np.uint64), np.diff(starts)))
+    row = np.repeat(np.arange(len(run.starts) - 1), np.diff(run.starts)) * len(run.keys)
 
-    def within(keys: np.ndarray) -> np.ndarray:
-        _, place, counts = np.unique(mix(keys ^ salt), return_inverse=True, return_counts=True)
+    def within(places: np.ndarray) -> np.ndarray:
+        _, place, counts = np.unique(row + places, return_inverse=True, return_counts=True)
         return counts[place].astype(np.float64)
 
-    single = within(tokens)
+    single, pair = map(within, np.split(run.place, 2))
     context = np.concatenate([[1.0], single[:-1]])
-    context[starts[:-1]] = 1
-    return single, within(pairs), context
+    context[run.starts[:-1]] = 1
+    return single, pair, context
 
 
 def _bucket(context: np.ndarray) -> np.ndarray:
@@ -100,15 +116,17 @@ def learn_weights(texts: BlockedTexts, totals: DataFrame, n_tokens: int, n_disti
                   rounds: int = 60) -> np.ndarray:
     """Weights of the pair, single and uniform estimates for each bucket of context frequency."""
     def histogram(rows: pa.Table, answers: np.ndarray) -> pa.Table:
-        single, pair, context, starts = _counts(rows, answers)
-        own_single, own_pair, own_context = _own_counts(rows)
-        chosen = np.repeat(rows["fold"].to_numpy() != 0, np.diff(starts))
-        context = np.maximum(context - own_context, 0)[chosen]
-        pair = np.maximum(pair - own_pair, 0)[chosen] / np.maximum(context, 1)
-        single = np.maximum(single - own_single, 0)[chosen] / n_tokens
-        cells = np.stack([_bucket(context), _step(pair * (n_distinct + 1)), _step(single * (n_distinct + 1))])
-        cells, n = np.unique(cells, axis=1, return_counts=True)
-        return pa.table({"bucket": cells[0], "pair": cells[1], "single": cells[2], "n": n})
+        found = []
+        for run, single, pair, context in _counts(rows, answers):
+            chosen = _in_training(rows, run)
+            own_single, own_pair, own_context = _own_counts(run)
+            context = np.maximum(context - own_context, 0)[chosen]
+            pair = np.maximum(pair - own_pair, 0)[chosen] / np.maximum(context, 1)
+            single = np.maximum(single - own_single, 0)[chosen] / n_tokens
+            found.append((_bucket(context) * _STEPS + _step(pair * (n_distinct + 1))) * _STEPS
+                         + _step(single * (n_distinct + 1)))
+        cells, n = np.unique(np.concatenate(found), return_counts=True)
+        return pa.table({"bucket": cells // _STEPS ** 2, "pair": cells // _STEPS % _STEPS, "single": cells % _STEPS, "n": n})
 
     cells = (texts.apply(totals, histogram, "bucket long, pair long, single long, n long")
              .groupBy("bucket", "pair", "single").agg(F.sum("n").alias("n")).toArrow())
@@ -141,20 +159,18 @@ def score(docs: DataFrame) -> DataFrame:
     weights = learn_weights(texts, totals, max(n_tokens, 1), n_distinct)
 
     def scores(rows: pa.Table, answers: np.ndarray) -> pa.Table:
-        single, pair, context, starts = _counts(rows, answers)
-        mixture = weights[_bucket(context)]
-        chance = (mixture[:, 0] * pair / np.maximum(context, 1) + mixture[:, 1] * single / max(n_tokens, 1)
-                  + mixture[:, 2] / (n_distinct + 1))
-        base = (single + 0.1) / (n_tokens + 0.1 * (n_distinct + 1))
-
-        def by_row(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(values, starts[:-1])
-
+        found = []
+        for run, single, pair, context in _counts(rows, answers):
+            mixture = weights[_bucket(context)]
+            chance = (mixture[:, 0] * pair / np.maximum(context, 1) + mixture[:, 1] * single / max(n_tokens, 1)
+                      + mixture[:, 2] / (n_distinct + 1))
+            base = (single + 0.1) / (n_tokens + 0.1 * (n_distinct + 1))
+            found.append([np.diff(run.starts)] + [np.add.reduceat(values, run.starts[:-1]) for values in
+                                                  ((single > 0).astype(np.int64), np.log10(base), np.log10(chance))])
+        lengths, known, base, model = map(np.concatenate, zip(*found, strict=True))
         return pa.table({
-            "doc_id": rows["doc_id"], "held_out": pa.array(rows["fold"].to_numpy() == 0),
-            "n_tokens": np.diff(starts), "n_known": by_row((single > 0).astype(np.int64)),
-            "train_tokens": np.full(len(starts) - 1, n_tokens, np.int64),
-            "base_score": by_row(np.log10(base)), "score": by_row(np.log10(chance))})
+            "doc_id": rows["doc_id"], "held_out": pa.array(rows["fold"].to_numpy() == 0), "n_tokens": lengths,
+            "n_known": known, "train_tokens": np.full(len(rows), n_tokens, np.int64), "base_score": base, "score": model})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return texts.apply(totals, scores, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, "

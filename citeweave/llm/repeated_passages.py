@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from citeweave.llm import corpus
 from citeweave.llm.corpus_counts import BlockedTexts
 from citeweave.llm.fm_index import FmIndex
-from citeweave.llm.hashing import Words, windows, word_hashes
+from citeweave.llm.hashing import Words, mix, windows, word_hashes
 from citeweave.session import output_dir
 
 WINDOW = 20
@@ -68,7 +68,8 @@ def _block_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     for words in word_hashes(rows["text"], lower=False):
         _, anchor, groups = _anchored(words)
         anchors.append(groups[np.unique(anchor)])
-    return np.unique(np.concatenate(anchors), return_counts=True)
+    # Anchors are the smallest of many hashes; mixed, they spread over all ranges of keys.
+    return np.unique(mix(np.concatenate(anchors)), return_counts=True)
 
 
 def _find_segments(rows: pa.Table, totals: np.ndarray) -> pa.Table:
@@ -77,7 +78,7 @@ def _find_segments(rows: pa.Table, totals: np.ndarray) -> pa.Table:
     owners, found, sent = [], [], set()
     for words in word_hashes(rows["text"], lower=False):
         place, anchor, groups = _anchored(words)
-        repeated = totals[np.searchsorted(keys, groups[anchor])] > 1
+        repeated = totals[np.searchsorted(keys, mix(groups[anchor]))] > 1
         place, anchor = place[repeated], anchor[repeated]
         if not len(place):
             continue

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from citeweave.llm import corpus
 from citeweave.llm.corpus_counts import BlockedTexts
-from citeweave.llm.hashing import shingles, word_hashes
+from citeweave.llm.hashing import mix, shingles, word_hashes
 from citeweave.llm.linked_groups import components, link_within, name_documents
 from citeweave.session import output_dir
 
@@ -75,13 +75,14 @@ def _digest(values: np.ndarray) -> int:
 
 def _block_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     different = {_digest(s): _first(s) for s in _sets(rows["text"]) if len(s)}
-    return np.unique(np.concatenate([np.empty(0, np.uint64), *different.values()]), return_counts=True)
+    # A set's first shingles are all small numbers; mixed, they spread over all ranges of keys.
+    return np.unique(mix(np.concatenate([np.empty(0, np.uint64), *different.values()])), return_counts=True)
 
 
 def _describe(rows: pa.Table, totals: np.ndarray) -> pa.Table:
     """Each row's set size and digest; for the first of equal sets that may have partners, marks and the set."""
     sets = _sets(rows["text"])
-    keys = np.unique(np.concatenate([np.empty(0, np.uint64), *map(_first, sets)]))
+    keys = np.unique(mix(np.concatenate([np.empty(0, np.uint64), *map(_first, sets)])))
     digests, marks, kept, seen = [], [], [], set()
     for values in sets:
         digest = _digest(values) if len(values) else None
@@ -89,7 +90,7 @@ def _describe(rows: pa.Table, totals: np.ndarray) -> pa.Table:
         if digest is not None and digest not in seen:
             seen.add(digest)
             first = _first(values)
-            counts = totals[np.searchsorted(keys, first)]
+            counts = totals[np.searchsorted(keys, mix(first))]
             repeated = first[counts > 1]
             spare = len(repeated) - _needed(len(values))
             if spare >= 0:
