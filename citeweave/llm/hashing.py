@@ -46,6 +46,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order. Sorting beats ``np.unique``, which hashes when asked for no more."""
+    ordered = np.sort(values)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
 def _power(base: int, n: int) -> np.ndarray:
     if len(_powers[base]) < n:
         steps = np.full(max(n, CHUNK_BYTES + (1 << 17)), base, np.uint64)

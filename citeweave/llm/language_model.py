@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from citeweave.llm import corpus
 from citeweave.llm.corpus_counts import BlockedTexts
-from citeweave.llm.hashing import mix, word_hashes
+from citeweave.llm.hashing import distinct, mix, word_hashes
 
 _END = np.uint64(0x5DEECE66D1234568)
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
@@ -81,7 +81,7 @@ def _block_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _counts(rows: pa.Table, totals: np.ndarray) -> Iterator[tuple[Tokens, np.ndarray, np.ndarray, np.ndarray]]:
     """For each run of rows, the training counts of each token, its pair and its context."""
     runs = list(_runs(rows))
-    keys = np.unique(np.concatenate([run.keys for run in runs]))
+    keys = distinct(np.concatenate([run.keys for run in runs]))
     for run in runs:
         found = totals[np.searchsorted(keys, run.keys)].astype(np.float64)[run.place]
         single, pair = np.split(found, 2)

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from citeweave.llm import corpus
 from citeweave.llm.corpus_counts import BlockedTexts
 from citeweave.llm.fm_index import FmIndex
-from citeweave.llm.hashing import Words, mix, windows, word_hashes
+from citeweave.llm.hashing import Words, distinct, mix, windows, word_hashes
 from citeweave.session import output_dir
 
 WINDOW = 20
@@ -67,7 +67,7 @@ def _block_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     anchors = [np.empty(0, np.uint64)]
     for words in word_hashes(rows["text"], lower=False):
         _, anchor, groups = _anchored(words)
-        anchors.append(groups[np.unique(anchor)])
+        anchors.append(groups[distinct(anchor)])
     # Anchors are the smallest of many hashes; mixed, they spread over all ranges of keys.
     return np.unique(mix(np.concatenate(anchors)), return_counts=True)
 

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from citeweave.llm import corpus
 from citeweave.llm.corpus_counts import BlockedTexts
-from citeweave.llm.hashing import mix, shingles, word_hashes
+from citeweave.llm.hashing import distinct, mix, shingles, word_hashes
 from citeweave.llm.linked_groups import components, link_within, name_documents
 from citeweave.session import output_dir
 
@@ -65,7 +65,7 @@ def _sets(texts: pa.ChunkedArray) -> list[np.ndarray]:
     out = []
     for words in word_hashes(texts, lower=True):
         hashes, ends = shingles(words, SHINGLE)
-        out += [np.unique(hashes[a:b]) for a, b in pairwise(ends)]
+        out += [distinct(hashes[a:b]) for a, b in pairwise(ends)]
     return out
 
 
@@ -82,7 +82,7 @@ def _block_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _describe(rows: pa.Table, totals: np.ndarray) -> pa.Table:
     """Each row's set size and digest; for the first of equal sets that may have partners, marks and the set."""
     sets = _sets(rows["text"])
-    keys = np.unique(mix(np.concatenate([np.empty(0, np.uint64), *map(_first, sets)])))
+    keys = distinct(mix(np.concatenate([np.empty(0, np.uint64), *map(_first, sets)])))
     digests, marks, kept, seen = [], [], [], set()
     for values in sets:
         digest = _digest(values) if len(values) else None
