@@ -7,15 +7,18 @@ DataFrame read back from what it wrote, so the result is exactly the output.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeweave.operators import cohort as C
+from citeweave.operators import cohort_store
 from citeweave.plans.common import (PROJECT_COHORT, PROJECT_ROR, CohortSpec, cohort_ids,
                                     field_id, institution_id, out_folder)
 from citeweave.session import materialize
 from citeweave.sources import files as io
-from citeweave.sources.tables import AFFILIATIONS, Tables
+from citeweave.sources.tables import AFFILIATIONS, SCHEMAS, Tables
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 
@@ -158,3 +161,16 @@ def institutions_by_ror(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.groupBy("ror_id").agg(
         F.count(F.lit(1)).alias("institution_count"),
         F.array_sort(F.collect_list("institution_id")).alias("institution_ids"))
+
+
+def cohort_ready_tables(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
+                        out_dir: str | None = None) -> DataFrame:
+    """Store the large tables by cohort, then load one cohort from them; rows stored and loaded per table."""
+    t = Tables(spark, data_dir)
+    root = out_folder(spark, "cohort_ready_tables", out_dir)
+    cohort_store.store({name: t(name) for name in cohort_store.PAPER_KEYS}, root)
+    loaded = cohort_store.load_cohort(spark, root, SCHEMAS, institution_id(t, spec), field_id(t, spec))
+    counts = [cohort_store.stored(spark, root, SCHEMAS, name).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("table_name"), "row_count",
+        rows.agg(F.count(F.lit(1))).scalar().alias("cohort_row_count")) for name, rows in loaded.items()]
+    return reduce(DataFrame.unionByName, counts)

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.operators import collaboration as K
 from citeweave.operators import graph_algorithms as A
+from citeweave.operators import reach
 from citeweave.operators.clusters import modularity_clusters
 from citeweave.plans.citation_jobs import cohort_graph, seed_ids
 from citeweave.plans.collaboration_jobs import DEFAULT_PARAMS, GraphParams, authorships, collaboration_links
 from citeweave.plans.common import PROJECT_COHORT, CohortSpec, out_folder
+from citeweave.sources.tables import Tables
 
 
 def citation_pagerank(spark: SparkSession, data_dir: str, spec: CohortSpec = PROJECT_COHORT,
@@ -75,3 +77,8 @@ def collaboration_clusters(spark: SparkSession, data_dir: str, spec: CohortSpec
     authors.select("cluster", "cluster_size").distinct().write.mode("overwrite").parquet(f"{root}/clusters")
     network.write.mode("overwrite").parquet(f"{root}/cluster_links")
     return authors
+
+
+def paper_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many papers a click on each paper would load, for one, two and three citation steps."""
+    return reach.paper_reach(Tables(spark, data_dir).paperrefs())

@@ -29,6 +29,7 @@ JOBS = {
     "cohort_papers": cohort_jobs.cohort_papers,
     "cohort_timeline": cohort_jobs.cohort_timeline,
     "partition_by_year": cohort_jobs.partition_by_year,
+    "cohort_ready_tables": cohort_jobs.cohort_ready_tables,
     "yearly_top_cited": cohort_jobs.yearly_top_cited,
     "institutions_by_ror": cohort_jobs.institutions_by_ror,
     "recent_years": extract_jobs.recent_years,
