@@ -131,9 +131,11 @@ def _search_shard(table: pa.Table) -> pa.Table:
     rank[by_place] = np.arange(len(values))
     rank[-1] = len(values)
     in_order = np.append(rank[source[index.suffixes]], len(values))
-    bounds, which = np.unique(np.stack([low, high], axis=1), axis=0, return_inverse=True)
+    span = len(in_order)
+    intervals, which = np.unique(low.astype(np.int64) * span + high, return_inverse=True)
+    bounds = np.stack(np.divmod(intervals, span), axis=1)
     least = np.minimum.reduceat(in_order, bounds.ravel())[::2] if len(bounds) else in_order[:0]
-    earliest = by_place[least[which.ravel()]]
+    earliest = by_place[least[which]]
 
     begin, id_at = (starts[segment] + place)[earliest], ids[segment][earliest]
     new = np.ones(len(first), bool)
