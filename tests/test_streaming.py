@@ -44,9 +44,9 @@ def test_papers_per_year_with_late_rows_and_restart(spark, odd_dir, run_dir):
     files = split_table(t.extract_rows(), run_dir, 4, -F.col("row_index"))
     source, out = f"{run_dir}/source", f"{run_dir}/out"
     feed(files[:2], source)
-    S.stream_papers_per_year(spark, odd_dir, source=source, out_dir=out)
+    S.stream_papers_per_year(spark, odd_dir, source=source, out_dir=out, files_per_batch=1)
     feed(files, source)
-    got = rows_of_spark(S.stream_papers_per_year(spark, odd_dir, source=source, out_dir=out))
+    got = rows_of_spark(S.stream_papers_per_year(spark, odd_dir, source=source, out_dir=out, files_per_batch=1))
     assert got == rows_of_spark(X.extract_timeline(t.extract_rows()))
 
 
@@ -55,10 +55,10 @@ def test_citation_degrees_never_count_twice(spark, odd_dir, run_dir):
     files = split_table(t.paperrefs(), run_dir, 5, F.xxhash64("citing_paperid", "year"))
     source, out = f"{run_dir}/source", f"{run_dir}/out"
     feed(files[:3], source)
-    S.stream_citation_degrees(spark, odd_dir, source=source, out_dir=out)
-    S.stream_citation_degrees(spark, odd_dir, source=source, out_dir=out)
+    S.stream_citation_degrees(spark, odd_dir, source=source, out_dir=out, files_per_batch=1)
+    S.stream_citation_degrees(spark, odd_dir, source=source, out_dir=out, files_per_batch=1)
     feed(files, source)
-    got = rows_of_spark(S.stream_citation_degrees(spark, odd_dir, source=source, out_dir=out))
+    got = rows_of_spark(S.stream_citation_degrees(spark, odd_dir, source=source, out_dir=out, files_per_batch=1))
     assert got == rows_of_spark(citation_jobs.global_citation_degrees(spark, odd_dir))
 
 
@@ -67,10 +67,10 @@ def test_cohort_extract_exactly_once(spark, odd_dir, run_dir):
     files = split_table(t.papers(), run_dir, 3, F.col("paperid"))
     source, out = f"{run_dir}/source", f"{run_dir}/out"
     feed(files[:1], source)
-    S.stream_cohort_extract(spark, odd_dir, source=source, out_dir=out)
+    S.stream_cohort_extract(spark, odd_dir, source=source, out_dir=out, files_per_batch=1)
     feed(files, source)
-    S.stream_cohort_extract(spark, odd_dir, source=source, out_dir=out)
-    got = rows_of_spark(S.stream_cohort_extract(spark, odd_dir, source=source, out_dir=out))
+    S.stream_cohort_extract(spark, odd_dir, source=source, out_dir=out, files_per_batch=1)
+    got = rows_of_spark(S.stream_cohort_extract(spark, odd_dir, source=source, out_dir=out, files_per_batch=1))
     want = rows_of_spark(cohort_jobs.cohort_papers(spark, odd_dir, start_years=(2014,)))
     assert got == want
 
@@ -103,12 +103,21 @@ def test_collaboration_stream_matches_batch(spark, odd_dir, run_dir):
     files = split_table(t.author_papers(), run_dir, 4, F.col("paperid"))
     source, out = f"{run_dir}/source", f"{run_dir}/out"
     feed(files[:2], source)
-    S.stream_collaboration_links(spark, odd_dir, source=source, out_dir=out)
+    S.stream_collaboration_links(spark, odd_dir, source=source, out_dir=out, files_per_batch=1)
     feed(files, source)
-    got = rows_of_spark(S.stream_collaboration_links(spark, odd_dir, source=source, out_dir=out))
+    got = rows_of_spark(S.stream_collaboration_links(spark, odd_dir, source=source, out_dir=out, files_per_batch=1))
     assert got == rows_of_spark(collaboration_jobs.collaboration_links(spark, odd_dir))
 
 
+@pytest.mark.parametrize("job, table", [
+    (S.stream_citation_degrees, "paperrefs"),
+])
+def test_small_files_that_wait_are_taken_in_one_batch(spark, small_dir, run_dir, job, table):
+    Tables(spark, small_dir)(table).repartition(5).write.parquet(f"{run_dir}/source")
+    job(spark, small_dir, source=f"{run_dir}/source", out_dir=f"{run_dir}/out")
+    assert len(glob.glob(f"{run_dir}/out/checkpoint/commits/[0-9]*")) == 1
+
+
 def test_change_log_snapshots_keep_the_same_answer(spark, run_dir):
     from citeweave.streaming.changelog import ChangeLog
     from pyspark.sql.types import LongType, StructField, StructType
