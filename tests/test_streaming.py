@@ -113,6 +113,7 @@ def test_collaboration_stream_matches_batch(spark, odd_dir, run_dir):
     (S.stream_citation_degrees, "paperrefs"),
     (S.stream_collaboration_links, "author_papers"),
     (S.stream_papers_per_year, "extract_rows"),
+    (S.stream_cohort_extract, "papers"),
 ])
 def test_small_files_that_wait_are_taken_in_one_batch(spark, small_dir, run_dir, job, table):
     Tables(spark, small_dir)(table).repartition(5).write.parquet(f"{run_dir}/source")
