@@ -58,3 +58,8 @@ def test_stored_graph_reads_the_references_once(spark, small_dir, monkeypatch):
     graph = citation_jobs.stored_graph(spark, small_dir, PROJECT_COHORT)
     read = "\n".join([*plans, plan_text(graph.nodes), plan_text(graph.links)])
     assert read.count("ReadSchema: struct<citing_paperid") == 1
+
+
+def test_authors_are_paired_from_stored_memberships(spark, small_dir):
+    # Pairing straight from the tables would sort all authorships several times at once in each task.
+    assert collaboration_jobs.collaboration_links(spark, small_dir).inputFiles() == []
