@@ -63,3 +63,8 @@ def test_stored_graph_reads_the_references_once(spark, small_dir, monkeypatch):
 def test_authors_are_paired_from_stored_memberships(spark, small_dir):
     # Pairing straight from the tables would sort all authorships several times at once in each task.
     assert collaboration_jobs.collaboration_links(spark, small_dir).inputFiles() == []
+
+
+def test_yearly_activity_selects_the_cohort_once(spark, small_dir):
+    files = collaboration_jobs.author_yearly_activity(spark, small_dir).inputFiles()
+    assert not [f for f in files if "paperfields" in f]
