@@ -139,3 +139,9 @@ def test_bfs_hops(spark):
     seed_df = spark.createDataFrame([(s,) for s in seeds], "id bigint")
     got = {r["id"]: r["hops"] for r in A.bfs_hops(seed_df, A.undirected_edges(lk), 3).collect()}
     assert got == dist
+
+
+def test_ranks_are_not_broadcast_in_every_round(spark, capsys):
+    links = spark.createDataFrame([(1, 2), (2, 3), (4, 3)], "source long, target long")
+    A.pagerank(spark.range(1, 6), links).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
