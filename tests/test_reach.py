@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import defaultdict
+from pathlib import Path
 
 from citeweave.operators.reach import paper_reach
 
@@ -42,3 +44,19 @@ def test_reach_is_close_to_exact_counts(spark):
 
 def test_no_links_reach_nothing(spark):
     assert paper_reach(spark.createDataFrame([], LINKS)).count() == 0
+
+
+def shuffle_files(spark) -> set[str]:
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {str(f) for folder in folders for f in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+
+def test_passes_leave_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    links = [(i, i * 7 % 500) for i in range(2000)]
+    reach = paper_reach(spark.createDataFrame(links, LINKS))
+    waited = time.time() + 20
+    while (left := shuffle_files(spark) - before) and time.time() < waited:
+        time.sleep(0.2)
+    assert not left
+    assert reach.where("hops = 3").count() == 2000
