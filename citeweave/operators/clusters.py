@@ -5,8 +5,10 @@ with which merging raises modularity most. Two clusters that pick each other
 merge. Others join their pick if a coin toss makes them join and lets the pick
 wait, so that many small clusters can join a large one at once; each must gain
 even if all who picked the same cluster join. Modularity therefore rises in
-every round. The links are then summed up between the merged clusters, so
-rounds get cheaper, and the last links are the network of clusters.
+every round. What is left after many rounds are hubs with very many neighbours,
+which would take in one partner a round; from then on, others may join a hub
+together with its partner. The links are then summed up between the merged
+clusters, so rounds get cheaper, and the last links are the network of clusters.
 
 A cluster's picks are aggregated, never collected, so an author with very many
 co-authors is no hot group. Rounds are written to the shared output folder.
@@ -21,6 +23,9 @@ from pyspark.sql import functions as F
 
 from citeweave.session import output_dir
 
+# Most networks are done before.
+PAIRING_ROUNDS = 30
+
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
     """``df`` written and read again; unlike a checkpoint, the copy tells Spark its size."""
@@ -58,13 +63,18 @@ def _picks(links: DataFrame, total: float) -> DataFrame:
 def _merges(picks: DataFrame, total: float, step: int) -> DataFrame:
     """``id, into``: the clusters that join another one in this round."""
     answers = picks.select(F.col("id").alias("pick"), F.col("pick").alias("answer"))
-    mutual = picks.join(answers, "pick").withColumn("mutual", F.col("answer") == F.col("id"))
-    taken = mutual.where("mutual").select(F.col("id").alias("pick"), F.lit(True).alias("taken"))
-    alone = (~F.col("mutual") & F.col("taken").isNull() & ~_waits("id", step) & _waits("pick", step))
-    joining = mutual.join(taken, "pick", "left").where((F.col("mutual") & (F.col("id") > F.col("pick"))) | alone)
+    crowded = step >= PAIRING_ROUNDS
+    # Of two clusters that pick each other, one leaves and one stays. A hub stays, as others are to follow it.
+    lighter = (F.col("own") < F.col("other")) | ((F.col("own") == F.col("other")) & (F.col("id") > F.col("pick")))
+    leaves = F.col("mutual") & (lighter if crowded else F.col("id") > F.col("pick"))
+    paired = (picks.join(answers, "pick").withColumn("mutual", F.col("answer") == F.col("id"))
+              .withColumn("leaves", leaves))
+    settled = paired.where("mutual").select(F.col("id").alias("pick"), (~F.col("leaves") & F.lit(crowded)).alias("open"))
+    follows = ~F.col("mutual") & ~_waits("id", step) & F.coalesce("open", _waits("pick", step))
+    joining = paired.join(settled, "pick", "left").where(F.col("leaves") | follows)
     crowd = joining.groupBy("pick").agg(F.sum("own").alias("crowd"))
     least_gain = F.col("weight") - F.col("own") * (F.col("other") + F.col("crowd") - F.col("own")) / (2 * total)
-    return joining.join(crowd, "pick").where(least_gain > 0).select("id", F.col("pick").alias("into"))
+    return joining.join(crowd, "pick").where(F.col("leaves") | (least_gain > 0)).select("id", F.col("pick").alias("into"))
 
 
 def _last_targets(moves: DataFrame, root: str) -> DataFrame:

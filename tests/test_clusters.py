@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from citeweave.operators import clusters
 from citeweave.operators.clusters import modularity_clusters
 from citeweave.plans import collaboration_jobs, graph_jobs
 
@@ -81,3 +82,13 @@ def test_parts_without_links_stay_apart(spark):
     assert {(r.cluster, r.cluster_size) for r in nodes.collect()} == {(1, 3), (11, 3), (30, 2), (20, 13)}
     nodes, network = modularity_clusters(spark.createDataFrame([], "source long, target long, weight long"))
     assert nodes.count() == network.count() == 0
+
+
+def test_a_hub_takes_in_many_neighbours_at_once(spark, monkeypatch):
+    rounds, merges = [], clusters._merges
+    monkeypatch.setattr(clusters, "PAIRING_ROUNDS", 3)
+    monkeypatch.setattr(clusters, "_merges", lambda *args: rounds.append(args[2]) or merges(*args))
+    links = [(1, 2 + i, 1) for i in range(40)]
+    nodes, _ = clusters.modularity_clusters(spark.createDataFrame(links, "source long, target long, weight long"))
+    assert {(r.cluster, r.cluster_size) for r in nodes.collect()} == {(1, 41)}
+    assert len(rounds) <= 15
