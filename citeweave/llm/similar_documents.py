@@ -115,7 +115,9 @@ class PrefixTree:
         ranked = [np.sort(r) for r in ranked]
         self.member = np.zeros(len(counts), bool)
         self.order = sorted(range(len(sets)), key=lambda i: ranked[i].astype(">u4").tobytes())
-        self.sets = [ranked[i] for i in self.order]
+        self.flat = np.concatenate([ranked[i] for i in self.order])
+        self.starts = np.cumsum([0, *(len(ranked[i]) for i in self.order)])
+        self.sets = np.split(self.flat, self.starts[1:-1])
         self.sizes = np.array([len(s) for s in self.sets])
         self.alive = np.ones(len(sets), bool)
         # Leaves by mark: those of mark m are holders[begins[m]:begins[m + 1]].
@@ -125,20 +127,20 @@ class PrefixTree:
         self.holders = np.repeat(np.arange(len(sets)), lengths)[np.argsort(place, kind="stable")]
         self.begins = np.concatenate([[0], np.cumsum(counts)])
         common = np.array([0, *(self._common(a, b) for a, b in pairwise(self.sets))])
-        # A node: its first leaf, its part [begin, end) of the leaves' sets, its children and their first leaves.
-        self.nodes: list[tuple[int, int, int, list[int], list[int]]] = []
-        todo = [(0, len(sets), 0, -1)]
-        while todo:
-            low, high, begin, parent = todo.pop()
-            inner = common[low + 1:high]
-            end = int(inner.min()) if len(inner) else len(self.sets[low])
-            if parent >= 0:
-                self.nodes[parent][3].append(len(self.nodes))
-                self.nodes[parent][4].append(low)
-            if len(inner):
-                cuts = [low, *(np.flatnonzero(inner == end) + low + 1), high]
-                todo += [(int(a), int(b), end, len(self.nodes)) for a, b in reversed(list(pairwise(cuts)))]
-            self.nodes.append((low, begin, end, [], []))
+        # The nodes of each level, in order: their first leaves, and their parts [begin, end) of the leaves' sets.
+        self.levels: list[np.ndarray] = []
+        level = [(0, len(sets), 0)]
+        while level:
+            nodes, below = [], []
+            for low, high, begin in level:
+                inner = common[low + 1:high]
+                end = int(inner.min()) if len(inner) else len(self.sets[low])
+                nodes.append((low, begin, end))
+                if len(inner):
+                    cuts = [low, *(np.flatnonzero(inner == end) + low + 1), high]
+                    below += [(int(a), int(b), end) for a, b in pairwise(cuts)]
+            self.levels.append(np.array(nodes).T)
+            level = below
 
     @staticmethod
     def _common(a: np.ndarray, b: np.ndarray) -> int:
@@ -156,28 +158,32 @@ class PrefixTree:
             return []
         query = self.sets[leaf]
         self.member[query] = True
-        least = -(-4 * len(query) // 5)
-        found, todo = [], [(0, 0, goals)]
-        while todo:
-            node, shared, goals = todo.pop()
-            low, begin, end, children, firsts = self.nodes[node]
-            left = len(query)
-            if end > begin:
-                part = self.sets[low][begin:end]
-                shared += int(np.count_nonzero(self.member[part]))
-                left -= int(np.searchsorted(query, part[-1], "right"))
-            if shared + min(left, int(self.sizes[goals].max()) - end) < least:
-                continue
-            if children:
-                child = np.searchsorted(firsts, goals, "right") - 1
-                cuts = [0, *(np.flatnonzero(np.diff(child)) + 1), len(goals)]
-                todo += [(children[child[a]], shared, goals[a:b]) for a, b in pairwise(cuts)]
-            elif _linked(shared, len(query), len(self.sets[low])):
-                self.alive[low] = False
-                found.append(low)
+        # Linked sets share at least 4/9 of their summed sizes.
+        least = -(-4 * (len(query) + self.sizes[goals]) // 9)
+        shared, found = np.zeros(len(goals), np.int64), []
+        for lows, begins, ends in self.levels:
+            node, place = np.unique(np.searchsorted(lows, goals, "right") - 1, return_inverse=True)
+            hits, left = self._overlaps(query, self.starts[lows[node]] + begins[node], ends[node] - begins[node])
+            shared += hits[place]
+            unread = self.sizes[goals] - ends[node][place]
+            able = shared + np.minimum(left[place], unread) >= least
+            found += goals[able & (unread == 0)].tolist()
+            onward = able & (unread > 0)
+            goals, shared, least = goals[onward], shared[onward], least[onward]
+            if not len(goals):
+                break
         self.member[query] = False
+        self.alive[found] = False
         return found
 
+    def _overlaps(self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For parts of the stored sets: how much of each is in ``query``, and how much of ``query`` comes after it."""
+        stops = np.cumsum(lengths)
+        places = np.arange(stops[-1]) + np.repeat(starts - stops + lengths, lengths)
+        hits = np.diff(np.concatenate([[0], np.cumsum(self.member[self.flat[places]])])[np.concatenate([[0], stops])])
+        last = np.where(lengths > 0, self.flat[starts + lengths - 1], -1)
+        return hits, len(query) - np.searchsorted(query, last, "right")
+
     def groups(self) -> np.ndarray:
         """For each set, the number of its group."""
         group = np.empty(len(self.sets), np.int64)
